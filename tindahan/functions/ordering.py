@@ -33,31 +33,26 @@ def serial_number(df: DataFrame, order_col: str, out_col: str = "n", width: int
     )
 
 
-def preceding_sum(
-    df: DataFrame, key: str, order_col: str, value: str, out_col: str, width: int = DEFAULT_WIDTH
+def preceding_sums(
+    df: DataFrame, key: str, order_col: str, values: dict[str, str], width: int = DEFAULT_WIDTH
 ) -> DataFrame:
-    """Add ``out_col`` = sum of ``value`` over earlier rows of the same ``key``.
+    """Add, for each ``value -> out`` pair, the sum of ``value`` over earlier rows of the same ``key``.
 
-    Exclusive running sum per key, safe for a key that holds most rows: each
+    Exclusive running sums per key, safe for a key that holds most rows: each
     (key, bucket) window holds at most ``width`` rows, and the bucket offsets
-    are a running sum over per-(key, bucket) totals.
+    are running sums over the per-(key, bucket) totals.
     """
     bucket = F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
     tagged = df.withColumn("_bucket", bucket)
-    totals = tagged.groupBy(key, "_bucket").agg(F.sum(value).alias("_tot"))
+    totals = tagged.groupBy(key, "_bucket").agg(*[F.sum(v).alias(f"_tot_{o}") for v, o in values.items()])
+    before_bucket = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        key,
-        "_bucket",
-        F.coalesce(
-            F.sum("_tot").over(Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    running = F.coalesce(
-        F.sum(value).over(
-            Window.partitionBy(key, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
+        key, "_bucket", *[F.coalesce(F.sum(f"_tot_{o}").over(before_bucket), F.lit(0)).alias(f"_off_{o}") for o in values.values()]
     )
-    out = tagged.withColumn("_within", running).join(offsets, [key, "_bucket"], "inner")
-    return out.withColumn(out_col, F.col("_off") + F.col("_within")).drop("_bucket", "_within", "_off")
+    before_row = Window.partitionBy(key, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    for v, o in values.items():
+        tagged = tagged.withColumn(f"_in_{o}", F.coalesce(F.sum(v).over(before_row), F.lit(0)))
+    out = tagged.join(offsets, [key, "_bucket"], "inner")
+    for o in values.values():
+        out = out.withColumn(o, F.col(f"_off_{o}") + F.col(f"_in_{o}")).drop(f"_off_{o}", f"_in_{o}")
+    return out.drop("_bucket")
