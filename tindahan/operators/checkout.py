@@ -110,12 +110,13 @@ def _allocation_round(lines: DataFrame) -> DataFrame:
     return decided.select("request_id", "seq", "product_id", "quantity", "available", new_status.alias("status"))
 
 
-def allocate(candidate_lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Serial-equivalent accept/reject of carts without own errors.
+def allocate_lines(candidate_lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Serial-equivalent accept/reject of requests competing for limited units.
 
-    ``candidate_lines``: ``(request_id, seq, product_id, quantity, available)``.
-    Returns ``(request_id, accepted)`` per cart. Only the number of undecided
-    carts reaches the driver each round.
+    ``candidate_lines``: ``(request_id, seq, product_id, quantity, available)``,
+    one row per request and resource. Returns the lines with their final
+    ``status`` ('accepted' or 'rejected'). Only the number of undecided
+    requests reaches the driver each round.
     """
     spark = candidate_lines.sparkSession
     checkpoint_root(spark)
@@ -128,9 +129,21 @@ def allocate(candidate_lines: DataFrame, max_rounds: int | None = None) -> DataF
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"allocation undecided after {max_rounds} rounds; split the batch by seq")
         state = _allocation_round(state).checkpoint(eager=True)
+    return state
+
+
+def allocate(candidate_lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``(request_id, accepted)`` per request; see ``allocate_lines``."""
+    state = allocate_lines(candidate_lines, max_rounds)
     return state.groupBy("request_id").agg(F.bool_and(F.col("status") == "accepted").alias("accepted"))
 
 
+def taken_before(lines: DataFrame) -> DataFrame:
+    """Final lines with ``taken`` = units held by earlier accepted requests of the same resource."""
+    acc = lines.withColumn("acc_q", F.when(F.col("status") == "accepted", F.col("quantity")).otherwise(0))
+    return preceding_sums(acc, "product_id", "seq", {"acc_q": "taken"}).drop("acc_q")
+
+
 def checkout_decisions(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     """``(request_id, seq, ts, status, reason)`` for deduplicated checkout requests."""
     lines = request_lines(requests, snapshot)
