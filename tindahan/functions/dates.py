@@ -25,6 +25,14 @@ def _as_date(value) -> dt.date | None:
     return dt.date.fromisoformat(str(value).strip())
 
 
+def as_instant(value) -> dt.datetime:
+    """A timezone-aware instant from a datetime or ISO-8601 text; naive means UTC."""
+    if isinstance(value, dt.datetime):
+        return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    parsed = dt.datetime.fromisoformat(str(value).strip().replace("Z", "+00:00"))
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
+
+
 def day_start(day, tz: str) -> dt.datetime:
     """The instant of 00:00 local time on ``day`` in zone ``tz`` (UTC aware)."""
     local = dt.datetime.combine(_as_date(day), dt.time(0), tzinfo=ZoneInfo(tz))

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tindahan.functions.dates import as_instant
 from tindahan.functions.text import ascii_digit_count, blank_to_null, strip_ws, utf16_length
 from tindahan.operators.checkout import allocate_lines, taken_before
 
@@ -99,7 +100,7 @@ def user_directory(users: DataFrame, admins: DataFrame, buyers: DataFrame, as_of
     a = admins.select(F.col("id").alias("a_id"), F.col("role").alias("admin_role"))
     b = buyers.select(F.col("id").alias("b_id"), "username")
     joined = users.join(a, users["id"] == a["a_id"], "left").join(b, F.col("id") == F.col("b_id"), "left")
-    banned = F.coalesce(F.col("banned_until") > F.lit(_instant(as_of)), F.lit(False))
+    banned = F.coalesce(F.col("banned_until") > F.lit(as_instant(as_of)), F.lit(False))
     user_type = F.when(F.col("admin_role") == SUPER, "Main Admin").when(F.col("admin_role") == ADMIN, "Co-Admin").otherwise("Buyer")
     display = F.coalesce(
         F.when(user_type == "Buyer", blank_to_null(F.col("username"))), blank_to_null(F.col("email")), F.lit("Account")
@@ -110,13 +111,6 @@ def user_directory(users: DataFrame, admins: DataFrame, buyers: DataFrame, as_of
     ).orderBy("created_at", "id")
 
 
-def _instant(value) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
-    parsed = dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
-
-
 def user_search(directory: DataFrame, term: str | None = "", user_type: str = "all", status: str = "all") -> DataFrame:
     """Directory rows matching a case-blind literal substring and the filters."""
     needle = F.lower(strip_ws(F.coalesce(F.lit(term), F.lit(""))))

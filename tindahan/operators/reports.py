@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tindahan import schemas
 from tindahan.functions.dates import format_local, in_day_range, local_month
@@ -358,3 +359,45 @@ def catalog_listing(products: DataFrame, tz: str = "UTC") -> DataFrame:
         F.concat(F.col("stock").cast("string"), F.lit(" Units")).alias("stock_text"),
         F.coalesce(format_local(F.col("date_added"), "MMM d, yyyy", tz), F.lit("N/A")).alias("date_text"),
     )
+
+
+def order_log_reconcile(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Disagreements between order items and log rows: ``(transaction_id, product_id, issue)``.
+
+    Items are reduced to the first element per (order, product) with an
+    element count, then full-outer joined with the de-duplicated log on the
+    same key, so both sides are partitioned once by (order, product).
+    """
+    elements = orders.select("order_id", F.posexplode("items").alias("pos", "it")).filter(F.col("it").isNotNull())
+    firsts = elements.groupBy(F.col("order_id").alias("transaction_id"), F.col("it.id").alias("product_id")).agg(
+        F.min(F.struct("pos", F.col("it.quantity").alias("q"), F.col("it.price").alias("p"), F.col("it.refunded").alias("r"))).alias("first"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    rows = log.dropDuplicates(["sale_id"]).select(
+        "transaction_id", "product_id", F.col("quantity").alias("lq"), F.col("price").alias("lp"),
+        F.col("refunded").alias("lr"), F.lit(True).alias("in_log"),
+    )
+    pairs = firsts.join(rows, ["transaction_id", "product_id"], "full_outer")
+    has_el = F.col("first").isNotNull()
+    has_row = F.coalesce(F.col("in_log"), F.lit(False))
+    both = has_el & has_row
+    issues = F.array_compact(
+        F.array(
+            F.when(has_el & ~has_row, F.lit("missing_in_log")),
+            F.when(~has_el & has_row, F.lit("missing_in_order")),
+            F.when(F.col("n") > 1, F.lit("repeated_item")),
+            F.when(both & (F.coalesce(F.col("first.r"), F.lit(False)) != F.col("lr")), F.lit("refund_mismatch")),
+            F.when(both & (F.coalesce(F.col("first.q"), F.lit(0)) != F.col("lq")), F.lit("quantity_mismatch")),
+            F.when(both & ~F.col("first.p").eqNullSafe(F.col("lp")), F.lit("price_mismatch")),
+        )
+    )
+    pair_issues = pairs.select("transaction_id", "product_id", F.explode(issues).alias("issue"))
+    line_sum = F.aggregate(
+        F.coalesce(F.col("items"), F.array().cast(T.ArrayType(schemas.ITEM))),
+        F.lit(0).cast(T.DecimalType(38, 2)),
+        lambda acc, x: (acc + F.coalesce(x["price"] * F.coalesce(x["quantity"], F.lit(0)), F.lit(0))).cast(T.DecimalType(38, 2)),
+    )
+    totals = orders.filter(~F.col("total").eqNullSafe(line_sum)).select(
+        F.col("order_id").alias("transaction_id"), F.lit(None).cast("bigint").alias("product_id"), F.lit("total_mismatch").alias("issue")
+    )
+    return pair_issues.unionByName(totals).distinct()

@@ -124,3 +124,8 @@ def scan_orders_job(spark, tables_dir) -> DataFrame:
 
 def scan_sales_log_job(spark, tables_dir) -> DataFrame:
     return scan_sales_log(spark, tables_dir)
+
+
+def order_log_reconcile_job(spark, tables_dir) -> DataFrame:
+    _, orders, log = _shop(spark, tables_dir)
+    return reports.order_log_reconcile(orders, log)
