@@ -115,3 +115,47 @@ def serial_refunds(tables_dir: str, actions=("refund", "cancel")) -> tuple[dict,
                     row["refunded"], row["refunded_at"] = True, r["ts"]
             out[r["request_id"]] = ("applied", None)
     return out, items, log
+
+
+_EDGE = "[\\s\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\ufeff]+"
+
+
+def js_trim(s):
+    """Trim as a browser does: white space, Unicode spaces and BOM at both ends."""
+    import re
+
+    return re.sub(f"^{_EDGE}|{_EDGE}$", "", s)
+
+
+def utf16_len(s: str) -> int:
+    return len(s.encode("utf-16-be")) // 2
+
+
+def digits(s) -> int:
+    return sum(1 for ch in (s or "") if "0" <= ch <= "9")
+
+
+def serial_profile_updates(tables_dir: str) -> tuple[dict, dict]:
+    buyers = {b["id"]: dict(b) for b in load(tables_dir, "buyers")}
+    reqs = [r for r in load(tables_dir, "account_requests") if r["action"] == "update_profile"]
+    out = {}
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        uid = r["user_id"]
+        name = js_trim(r["username"] or "")
+        contact = js_trim(r["contact_number"]) if r["contact_number"] is not None else None
+        if r["actor_id"] is None or uid is None or r["actor_id"] != uid:
+            out[r["request_id"]] = ("rejected", "not_authorized")
+        elif uid not in buyers:
+            out[r["request_id"]] = ("rejected", "no_profile")
+        elif utf16_len(name) < 3:
+            out[r["request_id"]] = ("rejected", "short_username")
+        elif digits(contact) < 7:
+            out[r["request_id"]] = ("rejected", "invalid_contact")
+        elif name.lower() != (buyers[uid]["username"] or "").lower() and any(
+            b["id"] != uid and (b["username"] or "").lower() == name.lower() for b in buyers.values()
+        ):
+            out[r["request_id"]] = ("rejected", "username_taken")
+        else:
+            buyers[uid]["username"], buyers[uid]["contact_number"] = name, contact
+            out[r["request_id"]] = ("applied", None)
+    return out, buyers

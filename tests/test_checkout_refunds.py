@@ -52,3 +52,20 @@ def test_refunds_equal_serial_loop(spark, sf001, scratch, actions):
     assert set(delta) == changed
     for k in changed:
         assert delta[k].refunded_at == want_log[k]["refunded_at"].replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_profile_updates_equal_serial_loop(spark, scale):
+    import os
+
+    from serial_models import serial_profile_updates
+    from tindahan.operators import accounts
+    from tindahan.sources.tables import read_table
+
+    tables = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    want, want_buyers = serial_profile_updates(tables)
+    outcomes, updated = accounts.buyer_profiles_update(read_table(spark, tables, "account_requests"), read_table(spark, tables, "buyers"))
+    got = {r.request_id: (r.status, r.reason) for r in outcomes.collect()}
+    assert got == want
+    names = {r.id: r.username for r in updated.collect()}
+    assert names == {k: v["username"] for k, v in want_buyers.items()}

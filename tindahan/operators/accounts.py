@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tindahan.functions.dates import as_instant
 from tindahan.functions.text import ascii_digit_count, blank_to_null, strip_ws, utf16_length
 from tindahan.operators.checkout import allocate_lines, taken_before
+from tindahan.session import checkpoint_root
 
 # A ban has no end date; it is stored as this instant.
 BANNED_FOREVER = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
@@ -347,3 +348,108 @@ def users_delete_cascade(
         return df.join(gone, df["id"] == gone["gone"], "left_anti")
 
     return outcomes, keep(users), keep(admins), keep(buyers)
+
+
+def _latest_names(pairs: DataFrame, applied: DataFrame, initial: DataFrame) -> DataFrame:
+    """``(rid, who, cur_key)``: who's lower-cased name just before ``at``.
+
+    ``pairs`` is ``(rid, who, at)``; ``applied`` holds decided renames
+    ``(user, seq, key)``; ``initial`` holds ``(init_id, init_key)``.
+    """
+    earlier = pairs.join(applied, (pairs["who"] == applied["user"]) & (applied["seq"] < pairs["at"]), "left")
+    last = earlier.groupBy("rid", "who").agg(F.max_by("key", "seq").alias("renamed_to"))
+    named = last.join(initial, last["who"] == initial["init_id"], "left")
+    return named.select("rid", "who", F.coalesce("renamed_to", "init_key").alias("cur_key"))
+
+
+def buyer_profiles_update(account_requests: DataFrame, buyers: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Users' own profile edits in ``seq`` order: ``(outcomes, updated buyers)``.
+
+    A rename frees the old name for later requests, so outcomes chain across
+    users. Each round decides every request with no earlier undecided
+    request by the same user, for the same (lower-cased) name, or by a user
+    who could hold that name at the time (its first holders and the users
+    who claimed it earlier). Such requests depend only on decided history,
+    so they are decided together; the earliest undecided request is always
+    among them.
+    """
+    reqs = account_requests.filter(F.col("action") == "update_profile").dropDuplicates(["request_id"])
+    profile = buyers.select(F.col("id").alias("profile_id")).distinct()
+    name = strip_ws(F.coalesce(F.col("username"), F.lit("")))
+    contact = strip_ws(F.col("contact_number"))
+    staged = reqs.join(profile, reqs["user_id"] == profile["profile_id"], "left").select(
+        "request_id", "seq", F.col("user_id").alias("user"), name.alias("new_name"), contact.alias("new_contact"),
+        F.when(F.col("actor_id").isNull() | (F.col("actor_id") != F.col("user_id")) | F.col("user_id").isNull(), "not_authorized")
+        .when(F.col("profile_id").isNull(), "no_profile")
+        .when(utf16_length(name) < 3, "short_username")
+        .when(ascii_digit_count(contact) < 7, "invalid_contact")
+        .alias("static"),
+    ).withColumn("key", F.lower("new_name"))
+    initial = buyers.select(F.col("id").alias("init_id"), F.lower("username").alias("init_key"))
+    checkpoint_root(reqs.sparkSession)
+    state = staged.withColumn(
+        "status", F.when(F.col("static").isNotNull(), "rejected").otherwise("undecided")
+    ).withColumn("reason", F.col("static")).checkpoint(eager=True)
+    rounds = 0
+    while state.filter(F.col("status") == "undecided").limit(1).count() > 0:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"profile updates undecided after {max_rounds} rounds")
+        state = _profile_round(state, initial).checkpoint(eager=True)
+    outcomes = state.select(
+        "request_id", "status", F.when(F.col("status") == "rejected", F.col("reason")).alias("reason")
+    )
+    last = state.filter(F.col("status") == "applied").groupBy("user").agg(
+        F.max_by(F.struct("new_name", "new_contact"), "seq").alias("last")
+    )
+    updated = buyers.join(last, buyers["id"] == last["user"], "left").select(
+        "id",
+        F.coalesce(F.col("last.new_name"), F.col("username")).alias("username"),
+        F.when(F.col("last").isNotNull(), F.col("last.new_contact")).otherwise(F.col("contact_number")).alias("contact_number"),
+        "email", "created_at",
+    )
+    return outcomes, updated
+
+
+def _profile_round(state: DataFrame, initial: DataFrame) -> DataFrame:
+    undecided = state.filter(F.col("status") == "undecided")
+    applied = state.filter(F.col("status") == "applied").select("user", "seq", "key")
+    by_user = undecided.groupBy(F.col("user").alias("u_user")).agg(F.min("seq").alias("u_min"))
+    by_key = undecided.groupBy(F.col("key").alias("k_key")).agg(F.min("seq").alias("k_min"))
+    first = (
+        undecided.join(by_user, undecided["user"] == by_user["u_user"], "inner")
+        .join(by_key, undecided["key"] == by_key["k_key"], "inner")
+        .filter((F.col("seq") == F.col("u_min")) & (F.col("seq") == F.col("k_min")))
+        .select(F.col("request_id").alias("rid"), F.col("user").alias("r_user"), F.col("key").alias("r_key"),
+                F.col("seq").alias("at"))
+    )
+    holders_initial = first.join(initial, first["r_key"] == initial["init_key"], "inner").select(
+        "rid", "r_user", "at", F.col("init_id").alias("who")
+    )
+    claims = applied.select(F.col("user").alias("c_user"), F.col("seq").alias("c_seq"), F.col("key").alias("c_key"))
+    holders_claimed = first.join(
+        claims, (first["r_key"] == claims["c_key"]) & (claims["c_seq"] < first["at"]), "inner"
+    ).select("rid", "r_user", "at", F.col("c_user").alias("who"))
+    holders = holders_initial.unionByName(holders_claimed).filter(F.col("who") != F.col("r_user")).distinct()
+    waiting = holders.join(by_user, holders["who"] == by_user["u_user"], "inner").filter(F.col("u_min") < F.col("at"))
+    ready = first.join(waiting.select("rid").distinct(), "rid", "left_anti")
+    own = _latest_names(ready.select("rid", F.col("r_user").alias("who"), "at"), applied, initial)
+    others = _latest_names(holders.join(ready.select("rid"), "rid", "left_semi").select("rid", "who", "at"), applied, initial)
+    held = others.join(ready.select("rid", "r_key"), "rid", "inner").filter(F.col("cur_key") == F.col("r_key")).select("rid").distinct()
+    verdict = (
+        ready.join(own.select("rid", F.col("cur_key").alias("own_key")), "rid", "left")
+        .join(held.withColumn("held", F.lit(True)), "rid", "left")
+        .select(
+            "rid",
+            (F.coalesce(F.col("own_key") != F.col("r_key"), F.lit(True)) & F.coalesce(F.col("held"), F.lit(False))).alias(
+                "taken"
+            ),
+        )
+    )
+    out = state.join(verdict, state["request_id"] == verdict["rid"], "left")
+    decided = F.col("rid").isNotNull()
+    return out.select(
+        *[c for c in state.columns if c not in ("status", "reason")],
+        F.when(decided & F.col("taken"), "rejected").when(decided, "applied").otherwise(F.col("status")).alias("status"),
+        F.when(decided & F.col("taken"), "username_taken").otherwise(F.col("reason")).alias("reason"),
+    )

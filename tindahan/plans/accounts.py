@@ -98,3 +98,13 @@ def users_delete_cascade_job(spark, tables_dir, out_dir: str | None = None) -> D
     a.write.parquet(f"{out}/admins")
     b.write.parquet(f"{out}/buyers")
     return written
+
+
+def buyer_profiles_update_job(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Apply own profile edits in request order; writes the updated buyers table."""
+    out = out_dir or new_work_dir(spark, "profile-updates")
+    reqs, buyers = _t(spark, tables_dir, "account_requests", "buyers")
+    outcomes, updated = accounts.buyer_profiles_update(reqs, buyers)
+    outcomes.write.parquet(f"{out}/outcomes")
+    updated.write.parquet(f"{out}/buyers")
+    return spark.read.parquet(f"{out}/outcomes")
