@@ -33,6 +33,17 @@ def order_lines(orders: DataFrame) -> DataFrame:
     )
 
 
+def item_counts(items: Column) -> Column:
+    """The items as ``array<struct<id, quantity, refunded>>``.
+
+    Built from the field arrays ``items.id`` etc., so the Parquet scan reads
+    only those three nested fields and skips titles and categories.
+    """
+    return F.arrays_zip(
+        items["id"].alias("id"), items["quantity"].alias("quantity"), items["refunded"].alias("refunded")
+    )
+
+
 def counted_items(items: Column, match: str = "all") -> Column:
     """The live elements of an items array that count as sold.
 
@@ -44,6 +55,7 @@ def counted_items(items: Column, match: str = "all") -> Column:
     """
     if match not in MATCH_MODES:
         raise ValueError(f"match must be one of {MATCH_MODES}, got {match!r}")
+    items = item_counts(items)
     if match == "all":
         return F.transform(
             F.filter(items, _live),

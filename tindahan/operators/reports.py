@@ -58,10 +58,12 @@ def product_breakdown(
 def dedupe_log(log: DataFrame, *columns: str) -> DataFrame:
     """One row per sale: repeated log rows are identical copies of one sale.
 
-    Only ``columns`` (plus ``sale_id``) travel through the shuffle.
+    Only ``columns`` (plus ``sale_id``) travel through the shuffle, and
+    ``distinct`` over them keeps the de-duplication a hash aggregate on
+    grouping keys (no per-column ``first`` buffers, no sort).
     """
     keep = ["sale_id"] + [c for c in columns if c != "sale_id"]
-    return log.select(*keep).dropDuplicates(["sale_id"])
+    return log.select(*keep).distinct()
 
 
 def _log_filter(category, start, end, tz) -> Column:
@@ -271,8 +273,9 @@ def sales_log_enriched(
 
 def order_cancel_status(orders: DataFrame) -> DataFrame:
     """``(order_id, fully_cancelled)``: at least one item and every item refunded."""
-    every = F.forall("items", lambda x: F.coalesce(x["refunded"], F.lit(False)))
-    cancelled = (F.coalesce(F.size("items"), F.lit(0)) > 0) & F.coalesce(every, F.lit(False))
+    flags = F.col("items")["refunded"]
+    every = F.forall(flags, lambda r: F.coalesce(r, F.lit(False)))
+    cancelled = (F.coalesce(F.size(flags), F.lit(0)) > 0) & F.coalesce(every, F.lit(False))
     return orders.select("order_id", cancelled.alias("fully_cancelled"))
 
 
