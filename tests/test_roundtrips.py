@@ -133,9 +133,3 @@ def test_replayed_micro_batch_writes_the_same_state(spark, sf001, scratch):
     applier(second, 1)
     again = spark_rows(store.read_version(spark, f"{scratch}/winners", 1, STATE))
     assert _sorted(once) == _sorted(again)
-
-
-def STATE:
-    from tindahan.streaming.changes import STATE
-
-    return STATE
