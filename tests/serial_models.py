@@ -159,3 +159,87 @@ def serial_profile_updates(tables_dir: str) -> tuple[dict, dict]:
             buyers[uid]["username"], buyers[uid]["contact_number"] = name, contact
             out[r["request_id"]] = ("applied", None)
     return out, buyers
+
+
+def serial_account_log(tables_dir: str) -> dict:
+    """Every account request applied one at a time in seq order."""
+    from datetime import datetime, timezone
+
+    forever = datetime(9999, 12, 31, tzinfo=timezone.utc)
+    users = {u["id"]: dict(u) for u in load(tables_dir, "shop_users")}
+    admins = {a["id"]: dict(a) for a in load(tables_dir, "admins")}
+    buyers = {b["id"]: dict(b) for b in load(tables_dir, "buyers")}
+    mains = {i for i, a in admins.items() if a["role"] == "super_admin"}
+    reqs = sorted(once_by(load(tables_dir, "account_requests"), "request_id"), key=lambda r: r["seq"])
+    out = {}
+
+    def trim(v):
+        return js_trim(v) if v is not None else None
+
+    for r in reqs:
+        a, uid, actor = r["action"], r["user_id"], r["actor_id"]
+        name, contact, email = trim(r["username"]), trim(r["contact_number"]), trim(r["email"])
+        res = ("applied", None)
+        if a == "signup":
+            if not email or not name or not contact:
+                res = ("rejected", "missing_field")
+            elif utf16_len(name) < 3:
+                res = ("rejected", "short_username")
+            elif digits(contact) < 7:
+                res = ("rejected", "invalid_contact")
+            elif any((b["username"] or "").lower() == name.lower() for b in buyers.values()):
+                res = ("rejected", "username_taken")
+            elif any((u["email"] or "").lower() == email.lower() for u in users.values()):
+                res = ("rejected", "email_taken")
+            else:
+                nid = "signup:" + r["request_id"]
+                users[nid] = {"id": nid, "email": email, "banned_until": None}
+                buyers[nid] = {"id": nid, "username": name, "contact_number": contact, "email": email}
+        elif a == "update_profile":
+            name = name or ""
+            if actor is None or uid is None or actor != uid:
+                res = ("rejected", "not_authorized")
+            elif uid not in buyers:
+                res = ("rejected", "no_profile")
+            elif utf16_len(name) < 3:
+                res = ("rejected", "short_username")
+            elif digits(contact) < 7:
+                res = ("rejected", "invalid_contact")
+            elif name.lower() != (buyers[uid]["username"] or "").lower() and any(
+                b["id"] != uid and (b["username"] or "").lower() == name.lower() for b in buyers.values()
+            ):
+                res = ("rejected", "username_taken")
+            else:
+                buyers[uid]["username"], buyers[uid]["contact_number"] = name, contact
+        elif a in ("promote", "demote", "set_banned", "delete"):
+            if actor not in mains:
+                res = ("rejected", "not_authorized")
+            elif a == "promote":
+                found = sorted(i for i, u in users.items() if (u["email"] or "").lower() == (email or "").lower()) if email else []
+                if not found:
+                    res = ("rejected", "user_not_found")
+                elif found[0] in admins:
+                    res = ("rejected", "already_admin")
+                else:
+                    admins[found[0]] = {"id": found[0], "role": "admin"}
+            elif a == "demote":
+                if uid in admins and admins[uid]["role"] == "admin":
+                    del admins[uid]
+                else:
+                    res = ("noop", None)
+            elif uid is not None and uid == actor:
+                res = ("rejected", "self")
+            elif uid in mains:
+                res = ("rejected", "main_admin")
+            elif uid not in users:
+                res = ("noop", None)
+            elif a == "set_banned":
+                users[uid]["banned_until"] = forever if r["banned"] else None
+            else:
+                users.pop(uid)
+                admins.pop(uid, None)
+                buyers.pop(uid, None)
+        else:
+            res = ("rejected", "unknown_action")
+        out[r["request_id"]] = res
+    return out

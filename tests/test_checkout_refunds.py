@@ -69,3 +69,16 @@ def test_profile_updates_equal_serial_loop(spark, scale):
     assert got == want
     names = {r.id: r.username for r in updated.collect()}
     assert names == {k: v["username"] for k, v in want_buyers.items()}
+
+
+def test_account_log_equals_serial_loop(spark, sf001):
+    from serial_models import serial_account_log
+    from tindahan.operators import accounts
+    from tindahan.sources.tables import read_table
+
+    tables = [read_table(spark, sf001, n) for n in ("account_requests", "shop_users", "admins", "buyers")]
+    outcomes, *_ = accounts.account_requests_apply(*tables)
+    got = {r.request_id: (r.status, r.reason) for r in outcomes.collect()}
+    want = serial_account_log(sf001)
+    diff = {k: (got.get(k), v) for k, v in want.items() if got.get(k) != v}
+    assert not diff, diff

@@ -11,6 +11,7 @@ not a security boundary.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tindahan.functions.dates import as_instant
 from tindahan.functions.text import ascii_digit_count, blank_to_null, strip_ws, utf16_length
 from tindahan.operators.checkout import allocate_lines, taken_before
-from tindahan.session import checkpoint_root
+from tindahan.session import RoundStore
 
 # A ban has no end date; it is stored as this instant.
 BANNED_FOREVER = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
@@ -385,17 +386,17 @@ def buyer_profiles_update(account_requests: DataFrame, buyers: DataFrame, max_ro
         .when(ascii_digit_count(contact) < 7, "invalid_contact")
         .alias("static"),
     ).withColumn("key", F.lower("new_name"))
-    initial = buyers.select(F.col("id").alias("init_id"), F.lower("username").alias("init_key"))
-    checkpoint_root(reqs.sparkSession)
-    state = staged.withColumn(
+    keep = RoundStore(reqs.sparkSession, "profile-updates").keep
+    initial = keep(buyers.select(F.col("id").alias("init_id"), F.lower("username").alias("init_key")), "initial")
+    state = keep(staged.withColumn(
         "status", F.when(F.col("static").isNotNull(), "rejected").otherwise("undecided")
-    ).withColumn("reason", F.col("static")).checkpoint(eager=True)
+    ).withColumn("reason", F.col("static")), "state")
     rounds = 0
     while state.filter(F.col("status") == "undecided").limit(1).count() > 0:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"profile updates undecided after {max_rounds} rounds")
-        state = _profile_round(state, initial).checkpoint(eager=True)
+        state = keep(_profile_round(state, initial), "state")
     outcomes = state.select(
         "request_id", "status", F.when(F.col("status") == "rejected", F.col("reason")).alias("reason")
     )
@@ -453,3 +454,215 @@ def _profile_round(state: DataFrame, initial: DataFrame) -> DataFrame:
         F.when(decided & F.col("taken"), "rejected").when(decided, "applied").otherwise(F.col("status")).alias("status"),
         F.when(decided & F.col("taken"), "username_taken").otherwise(F.col("reason")).alias("reason"),
     )
+
+
+ACCOUNT_ACTIONS = ("signup", "update_profile", "promote", "demote", "set_banned", "delete")
+
+
+def _staged_account_requests(account_requests: DataFrame, admins: DataFrame) -> DataFrame:
+    """Requests with trimmed fields and the rejections that never depend on state."""
+    reqs = account_requests.dropDuplicates(["request_id"])
+    mains = main_admins(admins)
+    r = reqs.join(mains, reqs["actor_id"] == mains["main_id"], "left").withColumn("is_main", F.col("main_id").isNotNull())
+    target_main = mains.select(F.col("main_id").alias("target_main"))
+    r = r.join(target_main, r["user_id"] == target_main["target_main"], "left")
+    name = strip_ws(F.col("username"))
+    contact = strip_ws(F.col("contact_number"))
+    email = strip_ws(F.col("email"))
+    action = F.col("action")
+    guarded = action.isin("set_banned", "delete")
+    signup_missing = email.isNull() | name.isNull() | contact.isNull() | (email == "") | (name == "") | (contact == "")
+    static = (
+        F.when(~action.isin(*ACCOUNT_ACTIONS), "unknown_action")
+        .when((action == "signup") & signup_missing, "missing_field")
+        .when((action == "signup") & (utf16_length(name) < 3), "short_username")
+        .when((action == "signup") & (ascii_digit_count(contact) < 7), "invalid_contact")
+        .when(
+            (action == "update_profile")
+            & (F.col("actor_id").isNull() | F.col("user_id").isNull() | (F.col("actor_id") != F.col("user_id"))),
+            "not_authorized",
+        )
+        .when(action.isin(*MAIN_ADMIN_ONLY) & ~F.col("is_main"), "not_authorized")
+        .when(guarded & F.coalesce(F.col("user_id") == F.col("actor_id"), F.lit(False)), "self")
+        .when(guarded & F.col("target_main").isNotNull(), "main_admin")
+    )
+    profile_rule = (
+        F.when(utf16_length(F.coalesce(name, F.lit(""))) < 3, "short_username")
+        .when(ascii_digit_count(contact) < 7, "invalid_contact")
+    )
+    return r.select(
+        "request_id", "seq", "ts", "actor_id", "action", "user_id", "banned",
+        email.alias("email_t"), F.lower(email).alias("email_key"),
+        F.coalesce(name, F.lit("")).alias("name_t"), F.lower(F.coalesce(name, F.lit(""))).alias("name_key"),
+        contact.alias("contact_t"), static.alias("static"),
+        F.when(action == "update_profile", profile_rule).alias("profile_rule"),
+    )
+
+
+def _entities(pending: DataFrame, users: DataFrame, buyers: DataFrame) -> DataFrame:
+    """``(request_id, seq, entity)`` for every pending request (a conservative superset)."""
+    name_now = buyers.select(F.col("id").alias("nb_id"), F.lower("username").alias("cur_key"))
+    email_now = users.select(F.col("id").alias("eu_id"), F.lower("email").alias("cur_email"))
+    holder = users.groupBy(F.lower("email").alias("h_email")).agg(F.min("id").alias("holder_id"))
+    pending_names = pending.filter(
+        (F.col("action") == "update_profile") & F.col("profile_rule").isNull()
+    ).select(F.col("user_id").alias("pn_user"), F.col("name_key").alias("pn_key"))
+    possible = name_now.select(F.col("nb_id").alias("pk_user"), F.col("cur_key").alias("pk_key")).unionByName(
+        pending_names.select(F.col("pn_user").alias("pk_user"), F.col("pn_key").alias("pk_key"))
+    ).distinct()
+    a = F.col("action")
+    base = pending.select(
+        "request_id", "seq", "action", "user_id", "email_key", "name_key", "profile_rule",
+    ).join(holder, F.col("email_key") == F.col("h_email"), "left").join(
+        email_now, F.col("user_id") == F.col("eu_id"), "left"
+    )
+    direct = base.select(
+        "request_id", "seq",
+        F.explode(F.array_compact(F.array(
+            F.when(a == "signup", F.concat(F.lit("e:"), F.col("email_key"))),
+            F.when(a == "signup", F.concat(F.lit("n:"), F.col("name_key"))),
+            F.when(a.isin("update_profile", "demote", "set_banned", "delete"), F.concat(F.lit("u:"), F.col("user_id"))),
+            F.when((a == "update_profile") & F.col("profile_rule").isNull(), F.concat(F.lit("n:"), F.col("name_key"))),
+            F.when(a == "promote", F.concat(F.lit("e:"), F.col("email_key"))),
+            F.when((a == "promote") & F.col("holder_id").isNotNull(), F.concat(F.lit("u:"), F.col("holder_id"))),
+            F.when((a == "delete") & F.col("cur_email").isNotNull(), F.concat(F.lit("e:"), F.col("cur_email"))),
+        ))).alias("entity"),
+    )
+    held = (
+        base.filter(((a == "update_profile") & F.col("profile_rule").isNull()) | (a == "delete"))
+        .join(possible, F.col("user_id") == F.col("pk_user"), "inner")
+        .select("request_id", "seq", F.concat(F.lit("n:"), F.col("pk_key")).alias("entity"))
+    )
+    return direct.unionByName(held).distinct()
+
+
+def _decide_ready(ready: DataFrame, users: DataFrame, admins: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Outcome of each ready request against the current tables."""
+    names = buyers.select(F.col("id").alias("nb_id"), F.lower("username").alias("nb_key"))
+    name_holders = names.groupBy(F.col("nb_key").alias("k")).agg(F.collect_set("nb_id").alias("holders"))
+    own_key = names.select(F.col("nb_id").alias("own_id"), F.col("nb_key").alias("own_key"))
+    email_users = users.groupBy(F.lower("email").alias("ek")).agg(F.min("id").alias("email_user"))
+    user_ids = users.select(F.col("id").alias("known_id"))
+    admin_ids = admins.select(F.col("id").alias("admin_id"), F.col("role").alias("admin_role"))
+    promo_admin = admins.select(F.col("id").alias("pa_id"))
+    j = (
+        ready.join(name_holders, F.col("name_key") == F.col("k"), "left")
+        .join(own_key, F.col("user_id") == F.col("own_id"), "left")
+        .join(email_users, F.col("email_key") == F.col("ek"), "left")
+        .join(user_ids, F.col("user_id") == F.col("known_id"), "left")
+        .join(admin_ids, F.col("user_id") == F.col("admin_id"), "left")
+        .join(promo_admin, F.col("email_user") == F.col("pa_id"), "left")
+    )
+    a = F.col("action")
+    others_hold = F.coalesce(F.size(F.array_remove(F.col("holders"), F.coalesce(F.col("user_id"), F.lit("")))) > 0, F.lit(False))
+    reason = (
+        F.when(a == "signup", F.when(F.col("holders").isNotNull(), "username_taken").when(F.col("email_user").isNotNull(), "email_taken"))
+        .when(
+            a == "update_profile",
+            F.when(F.col("own_id").isNull(), "no_profile")
+            .when(F.col("profile_rule").isNotNull(), F.col("profile_rule"))
+            .when((F.col("name_key") != F.col("own_key")) & others_hold, "username_taken"),
+        )
+        .when(a == "promote", F.when(F.col("email_user").isNull(), "user_not_found").when(F.col("pa_id").isNotNull(), "already_admin"))
+    )
+    noop = (
+        ((a == "demote") & ~F.coalesce(F.col("admin_role") == ADMIN, F.lit(False)))
+        | (a.isin("set_banned", "delete") & F.col("known_id").isNull())
+    )
+    status = F.when(reason.isNotNull(), "rejected").when(noop, "noop").otherwise("applied")
+    return j.select(
+        "request_id", "seq", "ts", "action", "user_id", "banned", "email_t", "name_t", "contact_t",
+        F.when(a == "promote", F.col("email_user")).alias("promoted_id"), status.alias("status"), reason.alias("reason"),
+    )
+
+
+def _apply_effects(decided: DataFrame, users: DataFrame, admins: DataFrame, buyers: DataFrame):
+    ok = decided.filter(F.col("status") == "applied")
+    new_id = F.concat(F.lit("signup:"), F.col("request_id"))
+    signups = ok.filter(F.col("action") == "signup")
+    deletes = ok.filter(F.col("action") == "delete").select(F.col("user_id").alias("gone"))
+    bans = ok.filter(F.col("action") == "set_banned").select(
+        F.col("user_id").alias("ban_id"), F.coalesce("banned", F.lit(False)).alias("ban")
+    )
+    users2 = (
+        users.join(deletes, users["id"] == deletes["gone"], "left_anti")
+        .join(bans, F.col("id") == F.col("ban_id"), "left")
+        .select(
+            "id", "email",
+            F.when(F.col("ban_id").isNull(), F.col("banned_until")).when(F.col("ban"), F.lit(BANNED_FOREVER)).cast("timestamp").alias("banned_until"),
+            "created_at", "raw_user_meta_data",
+        )
+        .unionByName(
+            signups.select(
+                new_id.alias("id"), F.col("email_t").alias("email"), F.lit(None).cast("timestamp").alias("banned_until"),
+                F.col("ts").alias("created_at"),
+                F.create_map(F.lit("username"), F.col("name_t"), F.lit("contact_number"), F.col("contact_t")).alias("raw_user_meta_data"),
+            )
+        )
+    )
+    demoted = ok.filter(F.col("action") == "demote").select(F.col("user_id").alias("d_id"))
+    admins2 = (
+        admins.join(deletes, admins["id"] == deletes["gone"], "left_anti")
+        .join(demoted, (F.col("id") == F.col("d_id")) & (F.col("role") == ADMIN), "left_anti")
+        .unionByName(ok.filter(F.col("action") == "promote").select(
+            F.col("promoted_id").alias("id"), F.lit(ADMIN).alias("role"), F.col("ts").alias("created_at")))
+    )
+    renames = ok.filter(F.col("action") == "update_profile").select(
+        F.col("user_id").alias("r_id"), F.col("name_t").alias("r_name"), F.col("contact_t").alias("r_contact")
+    )
+    buyers2 = (
+        buyers.join(deletes, buyers["id"] == deletes["gone"], "left_anti")
+        .join(renames, F.col("id") == F.col("r_id"), "left")
+        .select(
+            "id", F.coalesce("r_name", "username").alias("username"),
+            F.when(F.col("r_id").isNotNull(), F.col("r_contact")).otherwise(F.col("contact_number")).alias("contact_number"),
+            "email", "created_at",
+        )
+        .unionByName(signups.select(new_id.alias("id"), F.col("name_t").alias("username"),
+                                    F.col("contact_t").alias("contact_number"), F.col("email_t").alias("email"),
+                                    F.col("ts").alias("created_at")))
+    )
+    return users2, admins2, buyers2
+
+
+def account_requests_apply(
+    account_requests: DataFrame, users: DataFrame, admins: DataFrame, buyers: DataFrame, max_rounds: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """A mixed account log applied in ``seq`` order: ``(outcomes, users, admins, buyers)``.
+
+    Each request touches entities: a user id, a lower-cased username, a
+    lower-cased email (a promotion also touches the user holding its email;
+    a rename or deletion also touches every name its user might hold). A
+    request is decided once no earlier undecided request shares an entity,
+    so the requests of one round touch disjoint entities and are decided
+    against the current tables together. A sign-up creates the user
+    ``signup:<request_id>`` with its buyer profile.
+    """
+    keep = RoundStore(account_requests.sparkSession, "account-log").keep
+    staged = keep(_staged_account_requests(account_requests, admins), "staged")
+    outcomes = [staged.filter(F.col("static").isNotNull()).select(
+        "request_id", "action", F.lit("rejected").alias("status"), F.col("static").alias("reason")
+    )]
+    pending = staged.filter(F.col("static").isNull())
+    rounds = 0
+    while pending.limit(1).count() > 0:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"account requests undecided after {max_rounds} rounds")
+        ents = _entities(pending, users, buyers)
+        first = ents.groupBy("entity").agg(F.min("seq").alias("first_seq"))
+        blocked = ents.join(first, "entity").filter(F.col("first_seq") < F.col("seq")).select("request_id").distinct()
+        ready = pending.join(blocked, "request_id", "left_anti")
+        decided = keep(_decide_ready(ready, users, admins, buyers), "decided")
+        changed = {r.action for r in decided.filter(F.col("status") == "applied").select("action").distinct().collect()}
+        new_users, new_admins, new_buyers = _apply_effects(decided, users, admins, buyers)
+        if changed & {"signup", "set_banned", "delete"}:
+            users = keep(new_users, "users")
+        if changed & {"promote", "demote", "delete"}:
+            admins = keep(new_admins, "admins")
+        if changed & {"signup", "update_profile", "delete"}:
+            buyers = keep(new_buyers, "buyers")
+        outcomes.append(decided.select("request_id", "action", "status", "reason"))
+        pending = keep(pending.join(decided.select("request_id"), "request_id", "left_anti"), "pending")
+    outcomes = reduce(DataFrame.unionByName, outcomes)
+    return outcomes, users, admins, buyers

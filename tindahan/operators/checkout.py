@@ -10,8 +10,9 @@ carts of the same product and ``hi`` adds the units of earlier undecided
 carts. A cart whose every line has ``hi + qty <= available`` is accepted; a
 cart with a line where ``lo + qty > available`` is rejected; the rest wait.
 The earliest undecided cart always has ``lo = hi``, so every round decides
-at least one cart. Each round's state is checkpointed to the session's
-checkpoint folder, which cuts the lineage and survives executor loss.
+at least one cart. Each round's state is written as a table under the
+session's checkpoint folder, which cuts the lineage and survives executor
+loss.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tindahan import schemas
 from tindahan.functions.dates import format_local
 from tindahan.functions.ordering import preceding_sums
 from tindahan.operators.stock import available_stock
-from tindahan.session import checkpoint_root
+from tindahan.session import RoundStore
 
 
 def _money_max() -> Column:
@@ -118,17 +119,16 @@ def allocate_lines(candidate_lines: DataFrame, max_rounds: int | None = None) ->
     ``status`` ('accepted' or 'rejected'). Only the number of undecided
     requests reaches the driver each round.
     """
-    spark = candidate_lines.sparkSession
-    checkpoint_root(spark)
-    state = candidate_lines.select(
+    keep = RoundStore(candidate_lines.sparkSession, "allocation").keep
+    state = keep(candidate_lines.select(
         "request_id", "seq", "product_id", "quantity", "available", F.lit("undecided").alias("status")
-    ).checkpoint(eager=True)
+    ), "state")
     rounds = 0
     while state.filter(F.col("status") == "undecided").limit(1).count() > 0:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"allocation undecided after {max_rounds} rounds; split the batch by seq")
-        state = _allocation_round(state).checkpoint(eager=True)
+        state = keep(_allocation_round(state), "state")
     return state
 
 

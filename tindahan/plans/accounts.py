@@ -108,3 +108,15 @@ def buyer_profiles_update_job(spark, tables_dir, out_dir: str | None = None) ->
     outcomes.write.parquet(f"{out}/outcomes")
     updated.write.parquet(f"{out}/buyers")
     return spark.read.parquet(f"{out}/outcomes")
+
+
+def account_requests_apply_job(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Apply the whole mixed account log in request order; writes the three account tables."""
+    out = out_dir or new_work_dir(spark, "account-log")
+    reqs, users, admins, buyers = _t(spark, tables_dir, "account_requests", "shop_users", "admins", "buyers")
+    outcomes, u, a, b = accounts.account_requests_apply(reqs, users, admins, buyers)
+    outcomes.write.parquet(f"{out}/outcomes")
+    u.write.parquet(f"{out}/shop_users")
+    a.write.parquet(f"{out}/admins")
+    b.write.parquet(f"{out}/buyers")
+    return spark.read.parquet(f"{out}/outcomes")

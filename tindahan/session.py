@@ -48,3 +48,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tindahan-{name}-{uuid.uuid4().hex[:12]}"
+
+
+class RoundStore:
+    """Keeps the state of an iterative job as tables written under one folder.
+
+    Each kept DataFrame is written and read back, which cuts its lineage and
+    starts the next round from a fresh plan (a plan carried over from round
+    to round keeps growing, which a reliable checkpoint does not prevent).
+    The folder lives under the session's checkpoint root, so it is shared
+    storage on a cluster and survives the loss of an executor.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, name)
+        self.count = 0
+
+    def keep(self, df, label: str):
+        self.count += 1
+        path = f"{self.root}/{self.count:05d}-{label}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
