@@ -3,7 +3,9 @@
 import pytest
 
 from compare import assert_same, duck, sql_text
+from tindahan.plans import accounts as A
 from tindahan.plans import reporting as R
+from tindahan.plans import upkeep as U
 
 CASES = [
     ("product_breakdown", R.product_breakdown_job, {}, False),
@@ -23,6 +25,14 @@ CASES = [
     ("transaction_first_row", R.transaction_first_row_job, {}, False),
     ("scan_products", R.scan_products_job, {}, True),
     ("scan_sales_log", R.scan_sales_log_job, {}, False),
+    ("cart_totals", U.cart_totals_job, {}, False),
+    ("check_foreign_keys", U.check_foreign_keys_job, {}, False),
+    ("check_unique_keys", U.check_unique_keys_job, {}, False),
+    ("check_row_constraints", U.check_row_constraints_job, {}, False),
+    ("monthly_dashboard_summary", R.monthly_dashboard_summary_job, {}, False),
+    ("authorize_requests", A.authorize_requests_job, {}, False),
+    ("username_taken", A.username_taken_job, {}, False),
+    ("image_resize_plan", U.image_resize_plan_job, {}, False),
 ]
 
 
