@@ -33,6 +33,9 @@ CASES = [
     ("authorize_requests", A.authorize_requests_job, {}, False),
     ("username_taken", A.username_taken_job, {}, False),
     ("image_resize_plan", U.image_resize_plan_job, {}, False),
+    ("user_directory", A.user_directory_job, {"as_of": "2026-07-01 00:00:00"}, True),
+    ("visible_profiles", A.visible_profiles_job, {}, False),
+    ("admin_roster", A.admin_roster_job, {}, False),
 ]
 
 
