@@ -36,6 +36,7 @@ CASES = [
     ("user_directory", A.user_directory_job, {"as_of": "2026-07-01 00:00:00"}, True),
     ("visible_profiles", A.visible_profiles_job, {}, False),
     ("admin_roster", A.admin_roster_job, {}, False),
+    ("refund_rate_by_product", R.refund_rate_by_product_job, {}, False),
 ]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tindahan.functions.dates import in_day_range
 from tindahan.functions.text import blank_to_null, category_matches
-from tindahan.operators.lines import sold_units
+from tindahan.operators.lines import item_counts, sold_units
 
 
 def units_sold(orders: DataFrame, start=None, end=None, tz: str = "UTC", match: str = "all") -> DataFrame:
@@ -116,3 +116,22 @@ def storefront_availability(
         .alias("stock_label"),
         F.coalesce(blank_to_null(F.col("category")), F.lit("General")).alias("category_label"),
     )
+
+
+def refund_rate_by_product(orders: DataFrame) -> DataFrame:
+    """Per product id in the order items: units sold, units refunded, and their ratio.
+
+    Every element counts (a null quantity adds 0, a null flag is not
+    refunded); deleted products are included. ``refund_rate`` is null when
+    no units were sold. One aggregate with map-side partial sums.
+    """
+    items = orders.select(F.explode(item_counts(F.col("items"))).alias("it")).filter(F.col("it.id").isNotNull())
+    q = F.coalesce(F.col("it.quantity"), F.lit(0)).cast("bigint")
+    per = items.groupBy(F.col("it.id").alias("product_id")).agg(
+        F.sum(q).alias("units_sold"),
+        F.sum(F.when(F.coalesce(F.col("it.refunded"), F.lit(False)), q).otherwise(0)).alias("units_refunded"),
+    )
+    return per.select(
+        "product_id", "units_sold", "units_refunded",
+        F.when(F.col("units_sold") != 0, F.col("units_refunded") / F.col("units_sold")).alias("refund_rate"),
+    )

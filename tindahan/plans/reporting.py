@@ -129,3 +129,7 @@ def scan_sales_log_job(spark, tables_dir) -> DataFrame:
 def order_log_reconcile_job(spark, tables_dir) -> DataFrame:
     _, orders, log = _shop(spark, tables_dir)
     return reports.order_log_reconcile(orders, log)
+
+
+def refund_rate_by_product_job(spark, tables_dir) -> DataFrame:
+    return stock.refund_rate_by_product(read_table(spark, tables_dir, "shop_orders"))
