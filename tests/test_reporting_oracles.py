@@ -37,6 +37,7 @@ CASES = [
     ("visible_profiles", A.visible_profiles_job, {}, False),
     ("admin_roster", A.admin_roster_job, {}, False),
     ("refund_rate_by_product", R.refund_rate_by_product_job, {}, False),
+    ("category_summary", R.category_summary_job, {}, False),
 ]
 
 
