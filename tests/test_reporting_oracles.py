@@ -38,6 +38,7 @@ CASES = [
     ("admin_roster", A.admin_roster_job, {}, False),
     ("refund_rate_by_product", R.refund_rate_by_product_job, {}, False),
     ("category_summary", R.category_summary_job, {}, False),
+    ("storefront_availability", R.storefront_availability_job, {}, False),
 ]
 
 
