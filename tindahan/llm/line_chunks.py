@@ -10,25 +10,32 @@ taken out. Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tindahan.llm.tables import WHITE, bind, stored
+from tindahan.llm.tables import bind, stored
 
 #: Where a text is cut into lines; each keeps the white space at its end, so that lines join to the same text.
 LINE_END = r"(?<=\n)|(?<=[.!?]\x20)"
+MARK = "\x1e"
 #: Lines under the rolling hash.
 ROLLED = 2
 #: One window of lines in this many ends a chunk; so do a line break and a line that is a passage by itself.
 SPREAD = 3
-#: Words that make a chunk of several lines, or a single line, a passage. Shorter ones recur by chance.
+#: Spaces between words that make a chunk of several lines, or a single line, a passage. Shorter ones recur by chance.
 CHUNK_WORDS, LINE_WORDS = 10, 20
 
 
-def _word_count(text: Column) -> Column:
-    """Words of a text whose white space is single, as between words of a line."""
-    trimmed = F.trim(F.translate(text, WHITE, " " * len(WHITE)))
-    return F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1
+def _lines(text: Column) -> Column:
+    """The lines of a text. A mark at each cut is much quicker to split at than a pattern, where the text lacks the mark."""
+    marked = reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + MARK)), ("\n", ". ", "! ", "? "), text)
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, LINE_END)).otherwise(F.split(marked, MARK))
+
+
+def _spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
 def chunks(text: Column) -> Column:
@@ -49,14 +56,13 @@ def chunks(text: Column) -> Column:
             several = stop > first
 
             def judged(part: Column) -> Column:
-                return F.struct(part.alias("text"), (_word_count(part) >= F.when(several, CHUNK_WORDS).otherwise(LINE_WORDS)).alias("passage"))
+                return F.struct(part.alias("text"), (_spaces(part) >= F.when(several, CHUNK_WORDS).otherwise(LINE_WORDS)).alias("passage"))
 
             return bind(F.array_join(F.slice(lines, first + 1, stop - first + 1), ""), judged)
 
         return F.transform(stops, chunk)
 
-    lines = F.split(F.coalesce(text, F.lit("")), LINE_END)
-    return bind(lines, lambda ls: bind(ends(ls), lambda stops: cut(ls, stops)))
+    return bind(_lines(F.coalesce(text, F.lit(""))), lambda ls: bind(ends(ls), lambda stops: cut(ls, stops)))
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

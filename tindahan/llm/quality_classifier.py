@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tindahan.llm.line_quality import SYMBOLS, solid_length, words_of
-from tindahan.llm.tables import WHITE, bind, stored
+from tindahan.llm.tables import WHITE, bind, stored, without
 
 #: Cosines that stand for the kernel, its width in standard deviations, and the ridge penalty per document.
 COSINES, WIDTH, RIDGE = 256, 3.0, 1e-4
@@ -35,8 +35,8 @@ def statistics(text: Column) -> dict[str, Column]:
     def share(found: Column) -> Column:
         return found / solid
 
-    def without(chars: str) -> Column:
-        return F.length(text) - F.length(F.translate(text, chars, ""))
+    def count(chars: str) -> Column:
+        return F.length(text) - F.length(without(text, chars))
 
     words = bind(
         words_of(text),
@@ -46,12 +46,12 @@ def statistics(text: Column) -> dict[str, Column]:
     return {
         "words": words,
         "uppers": share(uppers),
-        "symbols": share(without(SYMBOLS)),
-        "marks": share(without("!?")),
-        "stops": share(without(".,;:")),
-        "digits": share(without("0123456789")),
-        "lines": F.log1p(without("\n")),
-        "white": without(WHITE) / F.greatest(F.length(text), F.lit(1)),
+        "symbols": share(count(SYMBOLS)),
+        "marks": share(count("!?")),
+        "stops": share(count(".,;:")),
+        "digits": share(count("0123456789")),
+        "lines": F.log1p(count("\n")),
+        "white": count(WHITE) / F.greatest(F.length(text), F.lit(1)),
     }
 
 

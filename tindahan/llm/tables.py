@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from tindahan.session import new_work_dir
 WHITE = " \t\n\x0b\x0c\r"
 
 
+def without(text: Column, chars: str, instead: str = "") -> Column:
+    """``text`` with each of ``chars`` replaced; byte searches, far quicker than a character map."""
+    return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(instead)), chars, text)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back.
 
