@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tindahan.llm.tables import WHITE, bind
+from tindahan.llm.tables import WHITE, bind, stored, without
 
 SYMBOLS = "#*$%&|<>"
 #: A line that more different documents of a host hold than this is boilerplate.
@@ -26,12 +26,12 @@ MAX_REPEATED_PERCENT = 50
 
 
 def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(text, WHITE, " " * len(WHITE)), " "), "")
+    return F.array_remove(F.split(without(text, WHITE[1:], " "), " "), "")
 
 
 def solid_length(text: Column) -> Column:
     """Code points outside white space."""
-    return F.length(F.translate(text, WHITE, ""))
+    return F.length(without(text, WHITE))
 
 
 def repeated_words(words: Column) -> Column:
@@ -75,7 +75,7 @@ def base_counts(text: Column) -> dict[str, Column]:
     return {
         "_counts": counts,
         "word_chars": solid_length(text).cast("bigint"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint"),
+        "n_symbols": (F.length(text) - F.length(without(text, SYMBOLS))).cast("bigint"),
         "n_dup_lines": bind(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("bigint"),
     }
 
@@ -109,7 +109,8 @@ def boilerplate(docs: DataFrame, id_col: str, text_col: str, host_col: str, max_
             ),
         )
 
-    exploded = docs.select(F.col(id_col).alias("_id"), F.inline(bind(lines, entries))).where(F.col("length") <= MAX_LINE_CHARS)
+    found = docs.select(F.col(id_col).alias("_id"), F.inline(bind(lines, entries)))
+    exploded = stored(found.where(F.col("length") <= MAX_LINE_CHARS).drop("length"), "lines")
     frequent = (
         exploded.groupBy("line").agg(F.count_distinct(F.coalesce("document", F.lit(0))).alias("documents"))
         .where(F.col("documents") > max_documents).select("line")
