@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tindahan.llm.tables import stored
+from tindahan.llm.tables import stored, whole
 from tindahan.session import new_work_dir
 
 
@@ -75,9 +75,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
 
 def without_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; of rows that repeat id and text, one."""
-    kept = deduplicate(docs, index, id_col, text_col).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.unhex("text_sha256").alias("_kept_digest")
-    ).distinct()
-    marked = docs.withColumn("_digest", F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)))
-    matched = F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest"))
-    return marked.join(kept.hint("shuffle_hash"), matched, "left_semi").dropDuplicates([id_col, "_digest"]).drop("_digest")
+    kept = deduplicate(docs, index, id_col, text_col).where("kept").select("doc_id", "text_sha256").distinct()
+    rows = whole(docs).withColumn("sha256", F.sha2(F.coalesce(F.col("row")[text_col], F.lit("")), 256))
+    matched = F.col("row")[id_col].eqNullSafe(F.col("doc_id")) & (F.col("sha256") == F.col("text_sha256"))
+    first = rows.join(kept.hint("shuffle_hash"), matched, "left_semi").withColumn("id", F.col("row")[id_col])
+    return first.dropDuplicates(["id", "sha256"]).select("row.*")

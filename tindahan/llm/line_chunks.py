@@ -22,10 +22,10 @@ LINE_END = r"(?<=\n)|(?<=[.!?]\x20)"
 MARK = "\x1e"
 #: Lines under the rolling hash.
 ROLLED = 2
-#: One window of lines in this many ends a chunk; so do a line break and a line that is a passage by itself.
-SPREAD = 3
-#: Spaces between words that make a chunk of several lines, or a single line, a passage. Shorter ones recur by chance.
-CHUNK_WORDS, LINE_WORDS = 10, 20
+#: One window of lines in this many ends a chunk; so does a line break.
+SPREAD = 2
+#: Spaces between words from which a chunk is a passage. Shorter ones recur by chance.
+PASSAGE_SPACES = 6
 
 
 def _lines(text: Column) -> Column:
@@ -53,10 +53,9 @@ def chunks(text: Column) -> Column:
     def cut(lines: Column, stops: Column) -> Column:
         def chunk(stop: Column, k: Column) -> Column:
             first = F.when(k > 0, F.get(stops, F.greatest(k - 1, F.lit(0))) + 1).otherwise(0)
-            several = stop > first
 
             def judged(part: Column) -> Column:
-                return F.struct(part.alias("text"), (_spaces(part) >= F.when(several, CHUNK_WORDS).otherwise(LINE_WORDS)).alias("passage"))
+                return F.struct(part.alias("text"), (_spaces(part) >= PASSAGE_SPACES).alias("passage"))
 
             return bind(F.array_join(F.slice(lines, first + 1, stop - first + 1), ""), judged)
 
@@ -68,10 +67,9 @@ def chunks(text: Column) -> Column:
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``removed_chunks`` and ``removed_chars``, one row per document.
 
-    Of equal passages (several lines of 10 words together, or one line of 20) the one in the
-    least document id stays, within a document the first; a null id comes
-    first. Lines left keep their order; a document of repeats alone becomes
-    empty. A null text is empty. Rows that repeat both id and text are one
+    Of equal passages (chunks of more than six words) the one in the least
+    document id stays, within a document the first; a null id comes first.
+    Lines left keep their order; a document of repeats alone becomes empty. A null text is empty. Rows that repeat both id and text are one
     document and keep the same lines. Other columns are ignored.
     """
     own = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

@@ -2,9 +2,9 @@
 
 Lines are normalised and hashed together with their host. A line counts once
 for each *different* document that holds it: copies and near copies of one
-document share their other lines, so they are told apart by the smallest hash
-among those, and a much-copied page does not turn its own sentences into
-boilerplate. Everything is built from DataFrame functions.
+document share their other lines, so documents are told apart by the smallest
+hash among those, passages before short lines, and a much-copied page does not
+turn its own sentences into boilerplate. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tindahan.llm.tables import WHITE, bind, stored, without
+from tindahan.llm.tables import WHITE, bind, stored, whole, without
 
 SYMBOLS = "#*$%&|<>"
 #: A line that more different documents of a host hold than this is boilerplate.
@@ -73,7 +73,7 @@ def base_counts(text: Column) -> dict[str, Column]:
         lambda w: F.struct(F.size(w).cast("bigint").alias("n_words"), repeated_words(w).cast("bigint").alias("n_repeat_words")),
     )
     return {
-        "_counts": counts,
+        "counts": counts,
         "word_chars": solid_length(text).cast("bigint"),
         "n_symbols": (F.length(text) - F.length(without(text, SYMBOLS))).cast("bigint"),
         "n_dup_lines": bind(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("bigint"),
@@ -86,50 +86,53 @@ def line_key(line: Column, host: Column) -> Column:
 
 
 def boilerplate(docs: DataFrame, id_col: str, text_col: str, host_col: str, max_documents: int) -> DataFrame:
-    """Per document id with any: ``_lines`` (hashes of its boilerplate lines) and ``_chars`` (their characters)."""
+    """Per document ``id`` with any: ``lines`` (hashes of its boilerplate lines) and ``chars`` (their characters)."""
     lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), lambda line: solid_length(line) > 0)
 
     def with_neighbours(keys: Column) -> Column:
         return F.struct(keys.alias("keys"), F.slice(F.array_sort(F.array_distinct(keys)), 1, 2).alias("least"))
 
     def entries(all_lines: Column) -> Column:
-        keys = F.transform(all_lines, lambda line: line_key(line, F.col(host_col)))
+        keys = F.transform(
+            all_lines,
+            lambda line: F.struct((F.length(line) <= MAX_LINE_CHARS).alias("short"), line_key(line, F.col(host_col)).alias("line")),
+        )
         return bind(
             bind(keys, with_neighbours),
             lambda k: F.transform(
                 all_lines,
                 lambda line, i: F.struct(
                     i.alias("place"),
-                    F.get(k["keys"], i).alias("line"),
+                    F.get(k["keys"], i)["line"].alias("line"),
                     F.length(line).alias("length"),
                     solid_length(line).alias("chars"),
-                    F.when(F.get(k["least"], F.lit(0)) == F.get(k["keys"], i), F.get(k["least"], F.lit(1)))
-                    .otherwise(F.get(k["least"], F.lit(0))).alias("document"),
+                    F.when(F.get(k["least"], F.lit(0)) == F.get(k["keys"], i), F.get(k["least"], F.lit(1))["line"])
+                    .otherwise(F.get(k["least"], F.lit(0))["line"]).alias("document"),
                 ),
             ),
         )
 
-    found = docs.select(F.col(id_col).alias("_id"), F.inline(bind(lines, entries)))
+    found = docs.select(F.col(id_col).alias("id"), F.inline(bind(lines, entries)))
     exploded = stored(found.where(F.col("length") <= MAX_LINE_CHARS).drop("length"), "lines")
     frequent = (
         exploded.groupBy("line").agg(F.count_distinct(F.coalesce("document", F.lit(0))).alias("documents"))
         .where(F.col("documents") > max_documents).select("line")
     )
     return (
-        exploded.select("_id", "place", "line", "chars").join(frequent, "line", "left_semi").distinct()
-        .groupBy("_id").agg(F.collect_set("line").alias("_lines"), F.sum("chars").alias("_chars"))
+        exploded.select("id", "place", "line", "chars").join(frequent, "line", "left_semi").distinct()
+        .groupBy("id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("chars"))
     )
 
 
 def _judged(docs: DataFrame, id_col: str, text_col: str, host_col: str, max_documents: int) -> DataFrame:
-    counted = docs.withColumns({f"_q_{k.strip('_')}": v for k, v in base_counts(F.col(text_col)).items()})
+    """Each document as ``row`` with its counts, its boilerplate (``lines``, ``chars``) and the verdict."""
+    counted = whole(docs).select("row", *[v.alias(k) for k, v in base_counts(F.col("row")[text_col]).items()])
     removed = boilerplate(docs, id_col, text_col, host_col, max_documents)
-    joined = counted.join(removed, F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
-    words, repeated = F.col("_q_counts.n_words"), F.col("_q_counts.n_repeat_words")
-    left = F.col("_q_word_chars") - F.coalesce("_chars", F.lit(0))
-    return joined.withColumn(
-        "_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-    ).withColumn("_good", ~F.col("_failed") & (left >= MIN_LEFT * F.col("_q_word_chars")))
+    joined = counted.join(removed, F.col("row")[id_col].eqNullSafe(F.col("id")), "left")
+    words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
+    failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
+    left = F.col("word_chars") - F.coalesce("chars", F.lit(0))
+    return joined.withColumn("base_failed", failed).withColumn("kept", ~failed & (left >= MIN_LEFT * F.col("word_chars")))
 
 
 def assess(
@@ -143,16 +146,10 @@ def assess(
     host of its own. Exact repeats of a row count once in line frequency; rows
     that share an id but differ in text share the characters removed.
     """
-    return _judged(docs.select(id_col, text_col, host_col), id_col, text_col, host_col, max_documents).select(
-        F.col(id_col).alias("doc_id"),
-        "_q_counts.n_words",
-        F.col("_q_word_chars").alias("word_chars"),
-        F.col("_q_n_symbols").alias("n_symbols"),
-        F.col("_q_n_dup_lines").alias("n_dup_lines"),
-        "_q_counts.n_repeat_words",
-        F.coalesce("_chars", F.lit(0)).alias("boilerplate_chars"),
-        F.col("_failed").alias("base_failed"),
-        F.col("_good").alias("kept"),
+    judged = _judged(docs.select(id_col, text_col, host_col), id_col, text_col, host_col, max_documents)
+    return judged.select(
+        F.col("row")[id_col].alias("doc_id"), "counts.n_words", "word_chars", "n_symbols", "n_dup_lines", "counts.n_repeat_words",
+        F.coalesce("chars", F.lit(0)).alias("boilerplate_chars"), "base_failed", "kept",
     )
 
 
@@ -160,9 +157,8 @@ def clean(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = MAX_DOCUMENTS
 ) -> DataFrame:
     """The documents that ``assess`` keeps, all columns, with their boilerplate lines taken out of the text."""
-    good = _judged(docs, id_col, text_col, host_col, max_documents).where("_good")
-    left = F.filter(
-        F.split(F.col(text_col), "\n"), lambda line: ~F.array_contains("_lines", line_key(line, F.col(host_col)))
-    )
-    text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return good.withColumn(text_col, text).select(*docs.columns)
+    good = _judged(docs, id_col, text_col, host_col, max_documents).where("kept")
+    old = F.col("row")[text_col]
+    left = F.filter(F.split(old, "\n"), lambda line: ~F.array_contains("lines", line_key(line, F.col("row")[host_col])))
+    text = F.when(F.col("lines").isNull(), old).otherwise(F.array_join(left, "\n"))
+    return good.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tindahan.llm.tables import local_rows, running_totals, stored
+from tindahan.llm.tables import local_rows, running_totals, stored, whole
 
 #: Slots after which the schedule repeats, and so the precision of weights. It must exceed the number of sources.
 CYCLE = 1000
@@ -116,8 +116,7 @@ def mix(
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """The documents in the order of the mix, all columns; partitions follow one another."""
-    places = mix(docs, weights, id_col, source_col).select(
-        F.col("position").alias("_position"), F.col("doc_id").alias("_id"), F.col("source").alias("_source")
-    )
-    same = docs[id_col].eqNullSafe(F.col("_id")) & docs[source_col].eqNullSafe(F.col("_source"))
-    return docs.join(places, same).repartitionByRange("_position").sortWithinPartitions("_position").select(*docs.columns)
+    places = mix(docs, weights, id_col, source_col)
+    row = F.col("row")
+    same = row[id_col].eqNullSafe(F.col("doc_id")) & row[source_col].eqNullSafe(F.col("source"))
+    return whole(docs).join(places, same).repartitionByRange("position").sortWithinPartitions("position").select("row.*")

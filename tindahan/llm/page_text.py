@@ -148,7 +148,7 @@ def generalise(wrapper: list[Group], page: list[Group]) -> list[Group]:
     """The wrapper that also matches ``page``: mismatches become optional, repeats become repeated groups."""
     merged = []
     for i, j in align(wrapper, page):
-        sides = [wrapper[i]] * (i is not None) + [page[j]] * (j is not None)
+        sides = [side[k] for side, k in ((wrapper, i), (page, j)) if k is not None]
         merged.append(Group(sides[0].blocks, any(g.repeated for g in sides), len(sides) < 2 or any(g.optional for g in sides)))
     return merged
 

@@ -22,6 +22,8 @@ from tindahan.llm.tables import WHITE, bind, stored, without
 
 #: Cosines that stand for the kernel, its width in standard deviations, and the ridge penalty per document.
 COSINES, WIDTH, RIDGE = 256, 3.0, 1e-4
+#: Numbers that describe a text.
+STATISTICS = 11
 #: Raw scores are calibrated in steps of one part in this many.
 STEPS = 1000
 SEED = 7
@@ -108,16 +110,15 @@ def isotonic(weight: np.ndarray, value: np.ndarray) -> np.ndarray:
 def fit(labelled: DataFrame) -> Model:
     """Fit to rows of ``features`` and ``label`` (0 or 1). Without a row, or with one label only, scores are constant."""
     labelled = stored(labelled.where("label in (0, 1)").select("features", F.col("label").cast("double").alias("label")), "labelled")
-    width = labelled.select(F.size("features").alias("n")).first()
-    if width is None:
-        one = np.ones(1)
-        return Model(0 * one, one, np.zeros((1, COSINES)), np.zeros(COSINES), np.zeros(COSINES + 1), one, one / 2)
-    columns = [F.col("features")[i] for i in range(width.n)]
+    if labelled.isEmpty():
+        flat = np.zeros(STATISTICS)
+        return Model(flat, flat + 1, np.zeros((STATISTICS, COSINES)), np.zeros(COSINES), np.zeros(COSINES + 1), np.ones(1), np.full(1, 0.5))
+    columns = [F.col("features")[i] for i in range(STATISTICS)]
     moments = labelled.agg(*[F.avg(c) for c in columns], *[F.stddev_pop(c) for c in columns]).first()
-    mean, scale = np.array(moments[: width.n]), np.array(moments[width.n :])
+    mean, scale = np.array(moments[:STATISTICS]), np.array(moments[STATISTICS:])
     rng = np.random.default_rng(SEED)
     plain = Model(
-        mean, np.where(scale > 1e-9, scale, 1), rng.normal(0, 1 / WIDTH, (width.n, COSINES)), rng.uniform(0, 2 * np.pi, COSINES),
+        mean, np.where(scale > 1e-9, scale, 1), rng.normal(0, 1 / WIDTH, (STATISTICS, COSINES)), rng.uniform(0, 2 * np.pi, COSINES),
         np.zeros(COSINES + 1), np.zeros(1), np.zeros(1),
     )
 

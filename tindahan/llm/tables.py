@@ -47,8 +47,13 @@ def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
 
     The ids are hashed in each task, so the texts are shuffled once and never sorted.
     """
-    wanted = ids.toDF("_kept_id").hint("shuffle_hash")
-    return docs.join(wanted, docs[id_col].eqNullSafe(F.col("_kept_id")), "left_semi")
+    wanted = ids.toDF("kept_id").hint("shuffle_hash")
+    return whole(docs).join(wanted, F.col("row")[id_col].eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
+
+
+def whole(docs: DataFrame) -> DataFrame:
+    """The rows as one column ``row``, so that no working column clashes with a column of theirs."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
 
 
 def running_totals(rows: DataFrame, by: list[str], order: list[str], values: dict[str, str]) -> DataFrame:
