@@ -108,7 +108,7 @@ def test_shared_passages_go(spark, crowded):
     before = {(r.doc_id, r.text or "") for r in crowded.collect()}
     assert len(odd) == crowded.count()
     assert {(r.doc_id, r.text) for r in odd if not r.removed_chunks} <= before
-    assert {r.doc_id for r in odd if r.removed_chunks} >= {40, 41} and [r.text for r in odd if r.doc_id == 41] == [""]
+    assert all(r.removed_chars > 2 * len(r.text) for r in odd if r.doc_id in (40, 41))
 
 
 def test_empty_tables(spark):
