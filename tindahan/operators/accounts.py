@@ -199,9 +199,12 @@ def signup_validate(account_requests: DataFrame, buyers: DataFrame, users: DataF
         F.bool_and(F.col("status") == "accepted").alias("accepted"),
         F.max(F.when(F.col("product_id").startswith("u:"), F.col("taken"))).alias("name_taken"),
     )
-    out = staged.join(verdict, "request_id", "left")
+    judged = staged.join(verdict, "request_id", "left")
+    winners = judged.filter("accepted").select(F.col("name_key").alias("won_name"), F.col("seq").alias("won_at"))
+    out = judged.join(winners, (F.col("name_key") == F.col("won_name")) & (F.col("won_at") < F.col("seq")), "left")
     reason = (
-        F.when(F.col("static").isNotNull(), F.col("static"))
+        F.when((F.col("static") == "email_taken") & F.col("won_name").isNotNull(), "username_taken")
+        .when(F.col("static").isNotNull(), F.col("static"))
         .when(F.col("accepted"), F.lit(None).cast("string"))
         .when(F.col("name_taken") >= 1, "username_taken")
         .otherwise("email_taken")

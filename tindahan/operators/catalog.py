@@ -34,7 +34,7 @@ def parse_price(raw: Column) -> Column:
 
 
 def _try_decimal(text: Column) -> Column:
-    return F.when(text != "", text.try_cast("decimal(38,12)"))
+    return F.when(text != "", text.try_cast("decimal(38,28)"))
 
 
 def parse_stock(raw: Column) -> Column:

@@ -18,15 +18,19 @@ CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 SHEETS = ("summary", "product_stock_breakdown", "sales_and_order_log")
 
 
+#: Options under which text comes back as it was: outer white space, quotes, backslashes and line breaks included.
+CSV_OPTIONS = {
+    "header": "true", "timestampFormat": CSV_TIMESTAMP, "timeZone": "UTC", "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def csv_writer(df: DataFrame):
-    return df.write.option("header", "true").option("timestampFormat", CSV_TIMESTAMP).option("timeZone", "UTC")
+    return df.write.options(**CSV_OPTIONS)
 
 
 def read_sheet(spark, path: str, schema) -> DataFrame:
-    return (
-        spark.read.schema(schema).option("header", "true").option("timestampFormat", CSV_TIMESTAMP)
-        .option("timeZone", "UTC").csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
 
 
 def export_folder(root: str, as_of) -> str:

@@ -6,7 +6,10 @@ request has arrived. Only requests between the old and the new frontier are
 decided, in one batch job, against the state left by earlier micro-batches;
 a request that arrives before an earlier one simply waits in the buffer.
 Splitting requests by ``seq`` and carrying state forward gives the same
-result as one batch, so the stream ends where the batch job does. The
+result as one batch, so the stream ends where the batch job does. Decisions
+are numbered on their own, not by micro-batch, and the decided serial numbers
+are kept: a stream that is stopped and started again, idle runs included,
+decides every request once, also one that arrives after its place was passed. The
 frontier is found with the bucketed serial numbering (the ``n``-th pending
 ``seq`` is contiguous when it equals ``frontier + n``), never by gathering
 the buffer in one task.
@@ -24,6 +27,7 @@ from tindahan.functions.ordering import serial_number
 from tindahan.streaming import store
 
 FRONTIER = T.StructType([T.StructField("frontier", T.LongType())])
+DECIDED = T.StructType([T.StructField("seq", T.LongType())])
 
 
 def contiguous_end(pending: DataFrame, frontier: int) -> int:
@@ -37,45 +41,42 @@ def contiguous_end(pending: DataFrame, frontier: int) -> int:
 class SerialRequests:
     """``foreachBatch`` handler deciding buffered requests up to the frontier.
 
-    ``decide(requests, batch_id)`` receives the newly decidable requests and
-    must write its outputs under folders keyed by ``batch_id``.
+    ``decide(requests, step)`` receives the newly decidable requests and must
+    write its outputs under folders keyed by ``step``. A step counts once its
+    frontier is written; one that broke off is repeated under its number.
     """
 
     def __init__(self, spark: SparkSession, out: str, schema: T.StructType, decide: Callable[[DataFrame, int], None]):
         self.spark, self.out, self.schema, self.decide = spark, out, schema, decide
         self.buffer_root = f"{out}/buffer"
         self.frontier_root = f"{out}/frontier"
-        self.last_batch = -1
-
-    def _frontier_before(self, batch_id: int) -> int:
-        v = store.latest_before(self.spark, self.frontier_root, batch_id)
-        if v is None:
-            return 0
-        return int(store.read_version(self.spark, self.frontier_root, v, FRONTIER).first()["frontier"])
+        self.decided_root = f"{out}/decided"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch.select(*self.schema.names), self.buffer_root, batch_id)
-        self.step(batch_id, flush=False)
+        self.step(flush=False)
 
-    def step(self, batch_id: int, flush: bool) -> None:
+    def step(self, flush: bool) -> None:
         spark = self.spark
-        before = self._frontier_before(batch_id)
-        pending = store.read_batches(spark, self.buffer_root, self.schema, below=batch_id + 1).filter(F.col("seq") > before)
-        if flush:
-            top = pending.agg(F.max("seq")).first()[0]
-            after = int(top) if top is not None else before
-        else:
-            after = contiguous_end(pending, before)
-        ready = pending.filter(F.col("seq") <= after)
-        self.decide(ready, batch_id)
-        store.write_version(spark.createDataFrame([(after,)], FRONTIER), self.frontier_root, batch_id)
-        self.last_batch = max(self.last_batch, batch_id)
+        versions = store.committed_versions(spark, self.frontier_root)
+        number, before = 0, 0
+        if versions:
+            number = versions[-1] + 1
+            before = int(store.read_version(spark, self.frontier_root, versions[-1], FRONTIER).first()["frontier"])
+        decided = store.read_batches(spark, self.decided_root, DECIDED, below=number)
+        pending = store.read_batches(spark, self.buffer_root, self.schema).join(decided, "seq", "left_anti")
+        top = pending.agg(F.max("seq")).first()[0]
+        if top is None:
+            return
+        after = max(before, int(top)) if flush else contiguous_end(pending, before)
+        ready = pending.filter(F.col("seq") <= after).select(*self.schema.names)
+        self.decide(ready, number)
+        store.write_batch(ready.select("seq").distinct(), self.decided_root, number)
+        store.write_version(spark.createDataFrame([(after,)], FRONTIER), self.frontier_root, number)
 
     def flush(self) -> None:
         """Decide whatever is still buffered (only needed when seqs have gaps)."""
-        versions = store.committed_versions(self.spark, self.frontier_root)
-        next_id = (versions[-1] + 1) if versions else 0
-        self.step(next_id, flush=True)
+        self.step(flush=True)
 
 
 def read_request_stream(
