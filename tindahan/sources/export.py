@@ -20,7 +20,7 @@ SHEETS = ("summary", "product_stock_breakdown", "sales_and_order_log")
 
 #: Options under which text comes back as it was: outer white space, quotes, backslashes and line breaks included.
 CSV_OPTIONS = {
-    "header": "true", "timestampFormat": CSV_TIMESTAMP, "timeZone": "UTC", "escape": '"',
+    "header": "true", "timestampFormat": CSV_TIMESTAMP, "timeZone": "UTC", "escape": '"', "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
