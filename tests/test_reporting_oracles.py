@@ -39,6 +39,9 @@ CASES = [
     ("refund_rate_by_product", R.refund_rate_by_product_job, {}, False),
     ("category_summary", R.category_summary_job, {}, False),
     ("storefront_availability", R.storefront_availability_job, {}, False),
+    ("bought_together", R.bought_together_job, {}, False),
+    ("revenue_gap", R.revenue_gap_job, {}, False),
+    ("sold_out_periods", R.sold_out_periods_job, {}, False),
 ]
 
 

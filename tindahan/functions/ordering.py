@@ -1,12 +1,11 @@
 """Serial numbering and running sums that scale past one partition.
 
 A plain ``row_number()`` or running ``sum()`` over a window with no
-partition (or over one hot key) pulls every row into a single task. Here the
-order column is cut into fixed-width buckets: rows are numbered (or summed)
-inside each bucket, and each bucket's offset comes from a running total
-over the per-bucket aggregates, a table with one row per non-empty bucket.
-The order column must be unique within a key; no bucket then holds more
-than ``width`` rows of a key.
+partition (or over one hot key) pulls every row into a single task. Here rows
+are numbered inside ranges, and summed inside fixed-width buckets, of the order
+column; the offset of each comes from a running total over one row per range
+or bucket. The order column must be unique within a key; no bucket then holds
+more than ``width`` rows of a key.
 """
 
 from __future__ import annotations
@@ -14,23 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tindahan.session import RoundStore
+
 DEFAULT_WIDTH = 1 << 20
 
 
-def serial_number(df: DataFrame, order_col: str, out_col: str = "n", width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``out_col`` = 1, 2, ... in ascending ``order_col`` over the whole table."""
-    bucket = F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+def serial_number(df: DataFrame, order: str | list[str], out_col: str = "n") -> DataFrame:
+    """Add ``out_col`` = 1, 2, ... in ascending ``order`` (one column or several, unique together) over the whole table.
+
+    Rows are dealt out by ranges of the order, which hold about as many rows
+    each whatever the values are, and are written, so that both the counts and
+    the numbers come from the same ranges.
+    """
+    by = [order] if isinstance(order, str) else order
+    ranged = RoundStore(df.sparkSession, "numbering").keep(
+        df.repartitionByRange(*by).withColumn("_part", F.spark_partition_id()), "ranges"
     )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    numbered = tagged.withColumn("_within", within).join(offsets, "_bucket", "inner")
-    return numbered.withColumn(out_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_within")).cast("bigint")).drop(
-        "_bucket", "_within", "_off"
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt")).select(
+        "_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off")
     )
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*by))
+    numbered = ranged.withColumn("_within", within).join(offsets, "_part")
+    return numbered.withColumn(out_col, (F.col("_off") + F.col("_within")).cast("bigint")).drop("_part", "_within", "_off")
 
 
 def preceding_sums(

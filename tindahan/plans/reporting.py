@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tindahan.operators import filters, lines, reports, stock
+from tindahan.operators import filters, insights, lines, reports, stock
 from tindahan.sources.tables import read_table, scan_orders, scan_products, scan_sales_log
 
 
@@ -133,3 +133,22 @@ def order_log_reconcile_job(spark, tables_dir) -> DataFrame:
 
 def refund_rate_by_product_job(spark, tables_dir) -> DataFrame:
     return stock.refund_rate_by_product(read_table(spark, tables_dir, "shop_orders"))
+
+
+def bought_together_job(spark, tables_dir, partners=5) -> DataFrame:
+    products, orders, _ = _shop(spark, tables_dir)
+    return insights.bought_together(products, orders, partners)
+
+
+def revenue_gap_job(spark, tables_dir) -> DataFrame:
+    return insights.revenue_gap(*_shop(spark, tables_dir))
+
+
+def sold_out_periods_job(spark, tables_dir) -> DataFrame:
+    products, _, log = _shop(spark, tables_dir)
+    return insights.sold_out_periods(products, log)
+
+
+def checkout_price_audit_job(spark, tables_dir) -> DataFrame:
+    products, orders, _ = _shop(spark, tables_dir)
+    return insights.checkout_price_audit(read_table(spark, tables_dir, "checkout_deliveries"), products, orders)

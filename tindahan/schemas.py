@@ -175,6 +175,23 @@ CHANGES = T.StructType(
     ]
 )
 
+CHECKOUT_DELIVERIES = T.StructType(
+    [
+        T.StructField("request_id", T.StringType()),
+        T.StructField("delivery", T.IntegerType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField(
+            "items",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("id", T.LongType()), T.StructField("quantity", T.IntegerType()), T.StructField("price", MONEY)]
+                )
+            ),
+        ),
+    ]
+)
+
 OUTCOMES = T.StructType(
     [
         T.StructField("request_id", T.StringType()),
@@ -205,4 +222,5 @@ TABLES = {
     "product_submissions": PRODUCT_SUBMISSIONS,
     "account_requests": ACCOUNT_REQUESTS,
     "change_feed": CHANGES,
+    "checkout_deliveries": CHECKOUT_DELIVERIES,
 }
