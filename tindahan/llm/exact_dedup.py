@@ -63,7 +63,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     name = index.table(spark)
     fresh = groups.join(spark.table(name).select("digest").hint("merge"), "digest", "left_anti")
     fresh.select("digest", "first_id").repartition(index.buckets, "digest").write.insertInto(name)
-    holders = groups.drop("first_id").join(spark.table(name).hint("merge"), "digest")
+    # Written first, so that the last join shuffles both sides and Spark can split a text that many rows share.
+    holders = stored(groups.drop("first_id").join(spark.table(name).hint("merge"), "digest"), "holders")
     return digests.join(holders, "digest").select(
         "doc_id",
         F.col("first_id").alias("keep_id"),
