@@ -59,7 +59,10 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
         ),
         "batch-digests",
     )
-    groups = digests.groupBy("digest").agg(F.max("doc_id").alias("first_id"), F.count(F.lit(1)).alias("group_size"))
+    # Written, or Spark would move the anti-join below the grouping, where all copies of a text meet in one task.
+    groups = stored(
+        digests.groupBy("digest").agg(F.max("doc_id").alias("first_id"), F.count(F.lit(1)).alias("group_size")), "groups"
+    )
     name = index.table(spark)
     fresh = groups.join(spark.table(name).select("digest").hint("merge"), "digest", "left_anti")
     fresh.select("digest", "first_id").repartition(index.buckets, "digest").write.insertInto(name)
