@@ -39,7 +39,7 @@ def _spaces(text: Column) -> Column:
 
 
 def chunks(text: Column) -> Column:
-    """The text as an array of ``(text, passage)``: each chunk, and whether its repeats are to be removed."""
+    """The text as an array of ``(text, key)``: each chunk, and the hash of those whose repeats are to be removed."""
 
     def ends(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
@@ -55,7 +55,7 @@ def chunks(text: Column) -> Column:
             first = F.when(k > 0, F.get(stops, F.greatest(k - 1, F.lit(0))) + 1).otherwise(0)
 
             def judged(part: Column) -> Column:
-                return F.struct(part.alias("text"), (_spaces(part) >= PASSAGE_SPACES).alias("passage"))
+                return F.struct(part.alias("text"), F.when(_spaces(part) >= PASSAGE_SPACES, F.xxhash64(part)).alias("key"))
 
             return bind(F.array_join(F.slice(lines, first + 1, stop - first + 1), ""), judged)
 
@@ -72,24 +72,24 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Lines left keep their order; a document of repeats alone becomes empty. A null text is empty. Rows that repeat both id and text are one
     document and keep the same lines. Other columns are ignored.
     """
-    own = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    cut = own.select("doc_id", F.xxhash64("text").alias("version"), chunks(F.col("text")).alias("chunks"))
-    each = cut.select("doc_id", "version", F.posexplode("chunks").alias("nth", "chunk")).where("chunk.passage")
-    keyed = each.select("doc_id", "version", "nth", F.xxhash64("chunk.text").alias("key"), F.col("chunk.text").alias("passage"))
-    places = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    again = stored(keyed.join(places.hint("shuffle_hash"), "key", "left_semi"), "passages")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    own = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("version"), chunks(text).alias("chunks"))
+    # Written, since cutting costs more than reading the chunks again, or their keys alone.
+    cut = stored(own, "chunks")
+    often = cut.select(F.explode("chunks.key").alias("key")).where("key is not null").groupBy("key").count().where("count > 1")
+    each = cut.select("doc_id", "version", F.posexplode("chunks").alias("nth", "chunk")).where("chunk.key is not null")
+    keyed = each.select("doc_id", "version", "nth", "chunk.key", F.col("chunk.text").alias("passage"))
+    again = stored(keyed.join(often.select("key").hint("shuffle_hash"), "key", "left_semi"), "passages")
     place = F.struct(F.col("doc_id"), F.col("version"), F.col("nth"))
     firsts = again.groupBy("key", "passage").agg(F.min(place).alias("first"))
     later = again.join(firsts, ["key", "passage"]).where(~place.eqNullSafe(F.col("first")))
     dropped = later.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set("nth").alias("dropped"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    joined = own.join(dropped.hint("shuffle_hash"), same, "left")
-
-    def rest(all_chunks: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(all_chunks) - 1), F.col("dropped"))
-        return F.array_join(F.transform(left, lambda k: F.get(all_chunks, k)["text"]), "")
-
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(bind(chunks(F.col("text")), rest))
-    return joined.select(
-        "doc_id", text.alias("text"), F.coalesce(F.size("dropped"), F.lit(0)).alias("removed_chunks"), F.length("text").alias("before")
-    ).select("doc_id", "text", "removed_chunks", (F.col("before") - F.length("text")).alias("removed_chars"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
+    gone = F.coalesce("dropped", F.array().cast("array<int>"))
+    left = F.filter("chunks.text", lambda _, nth: ~F.array_contains(gone, nth))
+    return cut.join(dropped.hint("shuffle_hash"), same, "left").select(
+        "doc_id",
+        F.array_join(left, "").alias("text"),
+        F.size(gone).alias("removed_chunks"),
+        F.aggregate(gone, F.lit(0), lambda n, nth: n + F.length(F.get("chunks.text", nth))).alias("removed_chars"),
+    )
