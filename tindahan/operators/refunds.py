@@ -31,6 +31,12 @@ def refund_requests(shop_requests: DataFrame, actions=ACTIONS) -> DataFrame:
     )
 
 
+def requested(table: DataFrame, requests: DataFrame, order_col: str) -> DataFrame:
+    """The rows of ``table`` whose order a request names, so that no later step shuffles the others."""
+    asked = requests.select(F.col("transaction_id").alias(order_col)).distinct()
+    return table.join(asked, order_col, "left_semi").select(*table.columns)
+
+
 def _screen(requests: DataFrame, orders: DataFrame, admins: DataFrame) -> DataFrame:
     """Attach the state-independent rejection, if any, to every request."""
     staff = admins.select(F.col("id").alias("admin_id")).distinct()
