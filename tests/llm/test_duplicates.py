@@ -111,6 +111,19 @@ def test_shared_passages_go(spark, crowded):
     assert all(r.removed_chars > 2 * len(r.text) for r in odd if r.doc_id in (40, 41))
 
 
+def test_shared_short_lines_go(spark):
+    """Made-up lists of short lines, and sentences without spaces, that two texts share amid lines of their own."""
+    rng = random.Random(9)
+    verse = "".join(f"{prose(rng, 3)}\n" for _ in range(80))
+    unspaced = "".join("".join(rng.choices("山川雨雪花鳥風月春夏秋冬", k=rng.randint(8, 30))) + "。" for _ in range(60))
+    for passage in (verse, unspaced):
+        texts = [f"{prose(rng, 30)}\n{passage}{prose(rng, 30)}" for _ in range(2)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        first, second = line_chunks.remove_repeated(docs).orderBy("doc_id").collect()
+        assert first.text == texts[0]
+        assert second.removed_chars > 0.7 * len(passage) and second.text.startswith(texts[1].split("\n")[0])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.deduplicate(none, exact_dedup.new_index(spark)).count() == 0

@@ -2,14 +2,17 @@
 
 Texts are cut into lines at line breaks and after sentences, so a passage is a
 run of lines even inside a paragraph. A rolling hash over the last lines
-decides where a chunk ends, so the same run is cut the same way wherever it
-stands, and lines put before it shift nothing beyond the next boundary. Chunks
-whose hash turns up again are compared byte by byte, and all but the first are
-taken out. Everything is built from DataFrame functions.
+decides where a piece ends, as does the end of a paragraph that is a passage by
+itself; a piece too short to be a passage is joined to the ones after it. So the same run is cut the same way wherever it stands,
+whether its lines are long or short, and lines put before it shift nothing
+beyond the next boundary. Chunks whose hash turns up again are compared byte by
+byte, and all but the first are taken out. Everything is built from DataFrame
+functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,56 +21,69 @@ from pyspark.sql import functions as F
 from tindahan.llm.tables import bind, stored
 
 #: Where a text is cut into lines; each keeps the white space at its end, so that lines join to the same text.
-LINE_END = r"(?<=\n)|(?<=[.!?]\x20)"
+LINE_END = r"(?<=\n)|(?<=[.!?]\x20)|(?<=[。！？])"
+ENDS = ("\n", ". ", "! ", "? ", "。", "！", "？")
 MARK = "\x1e"
 #: Lines under the rolling hash.
 ROLLED = 2
-#: One window of lines in this many ends a chunk; so does a line break.
+#: One window of long lines in this many ends a piece; short lines end one less often, by their length.
 SPREAD = 2
-#: Spaces between words from which a chunk is a passage. Shorter ones recur by chance.
-PASSAGE_SPACES = 6
+#: Characters from which a chunk is a passage, about seven words. Shorter ones recur by chance.
+PASSAGE_CHARS = 40
 
 
 def _lines(text: Column) -> Column:
     """The lines of a text. A mark at each cut is much quicker to split at than a pattern, where the text lacks the mark."""
-    marked = reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + MARK)), ("\n", ". ", "! ", "? "), text)
+    marked = reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + MARK)), ENDS, text)
     return F.when(F.contains(text, F.lit(MARK)), F.split(text, LINE_END)).otherwise(F.split(marked, MARK))
 
 
-def _spaces(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+def _joined(parts: Column, is_end: Callable[[Column, Column], Column]) -> Column:
+    """Parts joined up to each for which ``is_end(part, place)`` holds, and up to the last."""
+    stops = F.filter(
+        F.transform(parts, lambda part, i: F.when(is_end(part, i) | (i == F.size(parts) - 1), i)), lambda i: i.isNotNull()
+    )
 
+    def run(all_stops: Column) -> Column:
+        def up_to(stop: Column, k: Column) -> Column:
+            first = F.when(k > 0, F.get(all_stops, F.greatest(k - 1, F.lit(0))) + 1).otherwise(0)
+            return F.array_join(F.slice(parts, first + 1, stop - first + 1), "")
 
-def chunks(text: Column) -> Column:
-    """The text as an array of ``(text, key)``: each chunk, and the hash of those whose repeats are to be removed."""
+        return F.transform(all_stops, up_to)
 
-    def ends(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    return bind(stops, run)
 
-        def is_end(line: Column, i: Column, h: Column) -> Column:
-            rolled = F.xxhash64(*[F.get(h, F.greatest(i - k, F.lit(0))) for k in range(ROLLED)])
-            return line.endswith("\n") | (F.pmod(rolled, F.lit(SPREAD)) == 0) | (i == F.size(h) - 1)
 
-        return bind(hashes, lambda h: F.filter(F.transform(lines, lambda line, i: F.when(is_end(line, i, h), i)), lambda i: i.isNotNull()))
+def chunks(text: Column) -> Column:
+    """The text as an array of ``(text, key)``: each chunk, and the hash of those whose repeats are to be removed.
+
+    Only a last chunk can be too short for a key.
+    """
 
-    def cut(lines: Column, stops: Column) -> Column:
-        def chunk(stop: Column, k: Column) -> Column:
-            first = F.when(k > 0, F.get(stops, F.greatest(k - 1, F.lit(0))) + 1).otherwise(0)
+    def pieces(lines: Column) -> Column:
+        def ends(hashes: Column) -> Column:
+            def is_end(line: Column, i: Column) -> Column:
+                rolled = F.xxhash64(*[F.get(hashes, F.greatest(i - k, F.lit(0))) for k in range(ROLLED)])
+                one_in = F.greatest(F.lit(SPREAD), F.ceil(PASSAGE_CHARS / F.greatest(F.length(line), F.lit(1))))
+                before = F.when(i > 0, F.get(lines, F.greatest(i - 1, F.lit(0)))).otherwise("\n")
+                paragraph = F.length(line) + F.when(before.endswith("\n"), 0).otherwise(F.length(before))
+                return (F.pmod(rolled, one_in) == 0) | (line.endswith("\n") & (paragraph >= PASSAGE_CHARS))
 
-            def judged(part: Column) -> Column:
-                return F.struct(part.alias("text"), F.when(_spaces(part) >= PASSAGE_SPACES, F.xxhash64(part)).alias("key"))
+            return _joined(lines, is_end)
 
-            return bind(F.array_join(F.slice(lines, first + 1, stop - first + 1), ""), judged)
+        return bind(F.transform(lines, lambda line: F.xxhash64(line)), ends)
 
-        return F.transform(stops, chunk)
+    def is_passage(part: Column) -> Column:
+        return F.length(part) >= PASSAGE_CHARS
 
-    return bind(_lines(F.coalesce(text, F.lit(""))), lambda ls: bind(ends(ls), lambda stops: cut(ls, stops)))
+    joined = bind(bind(_lines(F.coalesce(text, F.lit(""))), pieces), lambda parts: _joined(parts, lambda part, _: is_passage(part)))
+    return F.transform(joined, lambda part: F.struct(part.alias("text"), F.when(is_passage(part), F.xxhash64(part)).alias("key")))
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``removed_chunks`` and ``removed_chars``, one row per document.
 
-    Of equal passages (chunks of more than six words) the one in the least
+    Of equal passages (chunks of 40 characters or more) the one in the least
     document id stays, within a document the first; a null id comes first.
     Lines left keep their order; a document of repeats alone becomes empty. A null text is empty. Rows that repeat both id and text are one
     document and keep the same lines. Other columns are ignored.
