@@ -103,6 +103,29 @@ def test_page_text(spark, tag):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_page_text_of_mixed_templates(spark):
+    """Pages made up for the test: one host with templates with and without an article element, and a rare layout."""
+    article = [f"<body><nav>Menu</nav><article><p>New text {i} {'word ' * 90}</article></body>" for i in range(9)]
+    plain = [f"<body><nav>Menu</nav><div><p>Old text {i} {'word ' * 30}</div></body>" for i in range(3)]
+    rare = ["<body><section><p>Rare text</section></body>"]
+    html = article + plain + rare
+    for url in ("http://a.example/", None):
+        pages = spark.createDataFrame([(i, url, h) for i, h in enumerate(html)], "page_id int, url string, html string")
+        texts = [r.text for r in page_text.extract(pages).orderBy("page_id").collect()]
+        assert [t.split(" word")[0] for t in texts] == [*(f"New text {i}" for i in range(9)), *(f"Old text {i}" for i in range(3)), "Rare text"]
+
+
+@pytest.mark.parametrize("around", ["body class='has-sidebar'", "article class='post has-comments'", "div class='no-sidebar'"])
+def test_page_text_in_elements_named_like_asides(spark, around):
+    """Pages made up for the test; the notice is longer than the text but the same on all pages."""
+    notice = f"<div class='cookie-notice'><p>{'We use cookies. ' * 20}</div>"
+    html = [f"<{around}>{notice}<p>Text {i} is {'abcdefgh'[i] * 200}</{around.split()[0]}>" for i in range(8)]
+    if around.startswith("div"):
+        html = [h.replace(notice, "") for h in html]
+    pages = spark.createDataFrame([(i, "http://a.example", h) for i, h in enumerate(html)], "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract(pages).collect()} == {i: f"Text {i} is {'abcdefgh'[i] * 200}" for i in range(8)}
+
+
 def test_wrapper_generalises():
     one, two = page_text.fold(["h", "p", "p", "p", "f"]), page_text.fold(["h", "i", "p", "f"])
     merged = page_text.generalise(one, two)

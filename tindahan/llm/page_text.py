@@ -5,15 +5,17 @@ Runs that repeat are folded into groups, so pages of one template shrink to a
 few expressions however many items they list. The expressions of a host are
 aligned one after another into a union-free regular expression: what they share
 stays, what only some have becomes optional, what some repeat becomes a
-repeated group, and the text of every block is a slot. In the finished wrapper
-the slots of the article are told from menus, notices and the like, and each
-page is aligned with its host's wrapper to read its text.
+repeated group, and the text of every block is a slot. The slots of the article
+are told from menus, notices and the like for each layout, that is, for the
+pages whose text lies in the same containers, and each page is aligned with its
+host's wrapper to read its text.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tindahan.llm.tables import stored
+
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>?", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is no markup.
@@ -39,7 +43,11 @@ CLOSED_BY = {
 }
 #: Elements that hold no main text.
 ASIDE = set("head nav header footer aside form menu dialog button select script style".split()) | RAW
-#: Words in a class, id or role that mark an element as none of the article.
+#: Elements that hold the whole page or the article, whatever they are called.
+SHELL = {"html", "body", "main", "article"}
+#: Elements by which layouts differ; lists, paragraphs and the like come and go with the text.
+CONTAINERS = SHELL | {"div", "section", "center", "td"}
+#: Words in a class, id or role that mark an element as none of the article, unless it holds most of the text.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form header "
     "login menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies respond share sharing sidebar "
@@ -153,29 +161,89 @@ def generalise(wrapper: list[Group], page: list[Group]) -> list[Group]:
     return merged
 
 
-def is_aside(path: str) -> bool:
-    return any(e.split(".")[0] in ASIDE or ASIDE_NAMES & set(e.split(".")[1:]) for e in path.split("/"))
+@cache
+def named_parts(path: str) -> tuple[str, ...] | None:
+    """Paths of the elements around a block whose names mark them as asides; None if an element is one by its kind."""
+    parts = path.split("/")
+    if any(e.split(".")[0] in ASIDE for e in parts):
+        return None
+    return tuple(
+        "/".join(parts[: k + 1]) for k, e in enumerate(parts) if e.split(".")[0] not in SHELL and ASIDE_NAMES & set(e.split(".")[1:])
+    )
+
+
+@cache
+def container(path: str) -> str:
+    parts = path.split("/")
+    while parts and parts[-1].split(".")[0] not in CONTAINERS:
+        parts.pop()
+    return "/".join(parts)
+
+
+@cache
+def layout(expression: str) -> str:
+    """The containers that hold a page's text, as one key."""
+    paths = {b for group in read(expression) for b in group.blocks}
+    return " ".join(sorted({container(p) for p in paths if named_parts(p) is not None}))
+
 
+def inside(path: str, element: str) -> bool:
+    return not element or path == element or path.startswith(f"{element}/")
 
-def article_paths(mass: dict[str, int]) -> set[str]:
-    """Block paths that belong to the article, given the characters that each path holds over the host's pages.
 
-    These are the blocks in an ``article`` or ``main`` element, if there is
-    one, else those in the smallest element with nearly all the text outside
-    menus, notices and the like.
+def bulky(mass: dict[str, int]) -> dict[str, float]:
+    """Named elements with half of the text or more, and their share: of the article or main element around them, else of the page."""
+    texts = {p: n for p, n in mass.items() if named_parts(p) is not None}
+    shares = {}
+    for element in {e for p in texts for e in named_parts(p)}:
+        parts = element.split("/")
+        around = max((k for k, e in enumerate(parts[:-1], 1) if e.split(".")[0] in {"main", "article"}), default=0)
+        whole = sum(n for p, n in texts.items() if inside(p, "/".join(parts[:around])))
+        share = sum(n for p, n in texts.items() if inside(p, element)) / whole
+        if share >= 0.5:
+            shares[element] = share
+    return shares
+
+
+def main_blocks(mass: dict[str, int], own: dict[str, int]) -> dict[str, int]:
+    """The blocks outside menus, notices and the like, with their characters.
+
+    An element with the name of an aside is one, unless it holds half of the
+    text and not just what other pages repeat, or nearly all of the text.
     """
-    left = {p: n for p, n in mass.items() if not is_aside(p)}
-    marked = {p for p in left if re.search(r"(?:^|[/.])(?:article|main)\b", p)}
-    if marked or not left:
-        return marked
-    under: Counter[str] = Counter()
-    for path, n in left.items():
-        parts = path.split("/")
-        for depth in range(len(parts)):
-            under["/".join(parts[:depth])] += n
-    most = sum(left.values())
-    root = max((p for p, n in under.items() if 10 * n >= 9 * most), key=lambda p: p.count("/") + bool(p))
-    return {p for p in left if not root or p == root or p.startswith(f"{root}/")}
+    kept = set()
+    for element, share in bulky(mass).items():
+        held = [p for p in mass if inside(p, element)]
+        if share >= 0.9 or 10 * sum(own[p] for p in held) >= sum(mass[p] for p in held):
+            kept.add(element)
+    return {p: n for p, n in mass.items() if (named := named_parts(p)) is not None and kept.issuperset(named)}
+
+
+def article_paths(layouts: dict[str, dict[str, int]]) -> dict[str, list[str]]:
+    """Block paths that belong to the article in each layout, given the characters of its main blocks.
+
+    These are the blocks in an ``article`` or ``main`` element, if the layout
+    has one. The other layouts are taken largest first: the smallest container
+    with nearly all of its text holds the article, there and in all layouts
+    with most of their text in the same container.
+    """
+    chosen = {k: sorted(p for p in mass if re.search(r"(?:^|[/.])(?:article|main)\b", p)) for k, mass in layouts.items()}
+    left = {k: mass for k, mass in layouts.items() if mass and not chosen[k]}
+    while left:
+        seed = max(left, key=lambda k: (sum(left[k].values()), k))
+        under: Counter[str] = Counter()
+        for path, n in left[seed].items():
+            parts = container(path).split("/") if container(path) else []
+            for depth in range(len(parts) + 1):
+                under["/".join(parts[:depth])] += n
+        most = sum(left[seed].values())
+        root = max((p for p, n in under.items() if 10 * n >= 9 * most), key=lambda p: p.count("/") + bool(p))
+        for k in list(left):
+            held = [p for p in left[k] if inside(p, root)]
+            if 2 * sum(left[k][p] for p in held) >= sum(left[k].values()):
+                chosen[k] = sorted(held)
+                del left[k]
+    return chosen
 
 
 def write(groups: list[Group]) -> str:
@@ -192,52 +260,79 @@ def _host(url: str):
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` and ``article`` (its article paths) from all pages, given as ``host`` and ``html``.
+    """``host``, ``wrapper`` and ``article`` (the article paths of its layouts) from all pages, given as ``host`` and ``html``.
 
     Pages with the same expression are counted together before anything is
     sent, so a host with most of the pages costs no more than its templates.
+    Texts are told apart only in named elements that hold much of a page.
     """
 
     def expressions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            masses: dict[tuple[str, str], Counter[str]] = {}
+            masses: dict[tuple[str, str], Counter[tuple[str, int]]] = {}
+            times: Counter[tuple[str, str, str, int]] = Counter()
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 blocks = list(blocks_of(html.as_py() or ""))
-                mass = masses.setdefault((host, write(fold(p for p, _ in blocks))), Counter())
+                expression = write(fold(p for p, _ in blocks))
+                mass = masses.setdefault((host, expression), Counter())
+                large: dict[str, float] = {}
+                if any(named_parts(p) for p, _ in blocks):
+                    sizes: Counter[str] = Counter()
+                    for path, text in blocks:
+                        sizes[path] += len(text)
+                    large = bulky(sizes)
+                seen = set()
                 for path, text in blocks:
-                    mass[path] += len(text)
-            rows = [(h, e, p, n) for (h, e), mass in masses.items() for p, n in mass.items()]
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            types = (pa.string(), pa.string(), pa.string(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "wrapper", "path", "mass"])
+                    told = zlib.crc32(text.encode("utf-8", "replace")) + 1 if large and any(e in large for e in named_parts(path) or ()) else 0
+                    mass[path, told] += len(text)
+                    seen.add((host, expression, path, told))
+                times.update(seen)
+            rows = [(h, e, layout(e), p, t, n, times[h, e, p, t]) for (h, e), mass in masses.items() for (p, t), n in mass.items()]
+            columns = list(zip(*rows, strict=True)) or [()] * 7
+            types = [pa.string()] * 4 + [pa.int64()] * 3
+            names = ["host", "wrapper", "layout", "path", "told", "mass", "pages"]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[Group] = []
         for k, expression in enumerate(sorted(rows["wrapper"].unique())):
             wrapper = generalise(wrapper, read(expression)) if k else read(expression)
-        mass = rows.groupby("path")["mass"].sum()
-        return pd.DataFrame({"host": key[0], "wrapper": write(wrapper), "path": mass.index, "mass": mass.to_numpy()})
+        return pd.DataFrame({"host": [key[0]], "wrapper": [write(wrapper)]})
+
+    def choose(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        layouts = {
+            name: main_blocks(dict(zip(own["path"], own["mass"].tolist(), strict=True)), dict(zip(own["path"], own["own"].tolist(), strict=True)))
+            for name, own in rows.groupby("layout")
+        }
+        return pd.DataFrame({"_of": [key[0]], "article": [json.dumps(article_paths(layouts))]})
+
+    schema = "host string, wrapper string, layout string, path string, told bigint, mass bigint, pages bigint"
+    totals = [F.sum("mass").alias("mass"), F.sum("pages").alias("pages")]
+    sent = pages.select("host", "html").mapInArrow(expressions, schema)
+    found = stored(sent.groupBy("host", "wrapper", "layout", "path", "told").agg(*totals), "blocks")
+    parts = found.select("host", "wrapper").distinct().withColumn("part", F.pmod(F.hash("wrapper"), F.lit(16)))
+    merged = parts.groupBy("host", "part").applyInPandas(merge, "host string, wrapper string")
+    wrappers = merged.groupBy("host").applyInPandas(merge, "host string, wrapper string")
+    own = F.when((F.col("told") == 0) | (F.col("pages") == 1), F.col("mass")).otherwise(0)
+    texts = found.groupBy("host", "layout", "path", "told").agg(*totals).withColumn("own", own)
+    masses = texts.groupBy("host", "layout", "path").agg(F.sum("mass").alias("mass"), F.sum("own").alias("own"))
+    articles = masses.groupBy("host").applyInPandas(choose, "_of string, article string")
+    return wrappers.join(articles, F.col("host") == F.col("_of")).select("host", "wrapper", "article")
 
-    schema = "host string, wrapper string, path string, mass bigint"
-    found = pages.select("host", "html").mapInArrow(expressions, schema).groupBy("host", "wrapper", "path").agg(F.sum("mass").alias("mass"))
-    parts = found.withColumn("part", F.pmod(F.hash("wrapper"), F.lit(16))).groupBy("host", "part").applyInPandas(merge, schema)
 
-    def finish(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        merged = merge(key, rows)
-        article = sorted(article_paths(dict(zip(merged["path"], merged["mass"], strict=True))))
-        return pd.DataFrame({"host": [key[0]], "wrapper": [merged["wrapper"].iloc[0]], "article": [article]})
-
-    return parts.groupBy("host").applyInPandas(finish, "host string, wrapper string, article array<string>")
+@cache
+def _articles(article: str) -> dict[str, frozenset[str]]:
+    return {k: frozenset(paths) for k, paths in json.loads(article).items()}
 
 
 @cache
-def _slots(wrapper: str, article: frozenset[str], expression: str) -> frozenset[str]:
-    """Paths of a page's blocks that fall on article slots when the page is aligned with its wrapper."""
-    groups = read(wrapper)
-    return frozenset(b for i, j in align(groups, read(expression)) if i is not None and j is not None for b in groups[i].blocks if b in article)
+def _slots(wrapper: str, article: str, expression: str) -> frozenset[str]:
+    """Paths of a page's blocks that fall on article slots of its layout when the page is aligned with its wrapper."""
+    groups, paths = read(wrapper), _articles(article).get(layout(expression), frozenset())
+    return frozenset(b for i, j in align(groups, read(expression)) if i is not None and j is not None for b in groups[i].blocks if b in paths)
 
 
-def main_text(html: str, wrapper: str, article: frozenset[str]) -> str:
+def main_text(html: str, wrapper: str, article: str) -> str:
     """Text of the article's blocks in page order, one to a line."""
     blocks = list(blocks_of(html))
     slots = _slots(wrapper, article, write(fold(p for p, _ in blocks)))
@@ -260,7 +355,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                main_text(html.as_py() or "", wrapper, frozenset(article)) if wrapper else ""
+                main_text(html.as_py() or "", wrapper, article) if wrapper else ""
                 for html, wrapper, article in zip(batch.column(2), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)
             ]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.string())], names=["page_id", "url", "text"])
