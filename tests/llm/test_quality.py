@@ -47,6 +47,15 @@ def test_boilerplate_goes_but_copies_do_not_count(spark):
     assert texts[3] == full[3][1].removeprefix(f"{notice}\n")
 
 
+def test_long_notice_on_every_page(spark):
+    """Made-up pages that share one long notice and a menu; their own lines are all shorter than the notice."""
+    rng = random.Random(7)
+    notice, menu = prose(rng, 60), "Home and news and contact"
+    own = ["\n".join(prose(rng, 15) for _ in range(8)) for _ in range(30)]
+    docs = spark.createDataFrame([(i, f"{menu}\n{notice}\n{text}", "", "a", 0) for i, text in enumerate(own)], SCHEMA)
+    assert {r.doc_id: r.text for r in line_quality.clean(docs).collect()} == dict(enumerate(own))
+
+
 def test_classifier_on_held_out_documents(spark):
     rng = random.Random(4)
     good = [(i, prose(rng, rng.randint(20, 200))) for i in range(300)]

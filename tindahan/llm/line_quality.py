@@ -2,9 +2,10 @@
 
 Lines are normalised and hashed together with their host. A line counts once
 for each *different* document that holds it: copies and near copies of one
-document share their other lines, so documents are told apart by the smallest
-hash among those, passages before short lines, and a much-copied page does not
-turn its own sentences into boilerplate. Everything is built from DataFrame functions.
+document share their other lines, so documents are told apart by the longest of
+those, and a much-copied page does not turn its own sentences into boilerplate.
+Several of the longest lines are compared, each on its own, since one of them
+may be a notice that all documents share. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from tindahan.llm.tables import WHITE, bind, stored, whole, without
 SYMBOLS = "#*$%&|<>"
 #: A line that more different documents of a host hold than this is boilerplate.
 MAX_DOCUMENTS = 20
-#: Longer lines are passages, not notices or menus; their repetition is for the de-duplication steps.
-MAX_LINE_CHARS = 200
+#: Other lines by which documents are told apart, longest first.
+COMPARED = 3
 #: A document must keep this share of its word characters when its boilerplate is gone.
 MIN_LEFT = 0.3
 MIN_WORDS = 50
@@ -89,35 +90,24 @@ def boilerplate(docs: DataFrame, id_col: str, text_col: str, host_col: str, max_
     """Per document ``id`` with any: ``lines`` (hashes of its boilerplate lines) and ``chars`` (their characters)."""
     lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), lambda line: solid_length(line) > 0)
 
-    def with_neighbours(keys: Column) -> Column:
-        return F.struct(keys.alias("keys"), F.slice(F.array_sort(F.array_distinct(keys)), 1, 2).alias("least"))
+    def with_longest(keys: Column) -> Column:
+        return F.struct(keys.alias("keys"), F.slice(F.array_sort(F.array_distinct(keys)), 1, COMPARED + 1).alias("longest"))
 
     def entries(all_lines: Column) -> Column:
-        keys = F.transform(
-            all_lines,
-            lambda line: F.struct((F.length(line) <= MAX_LINE_CHARS).alias("short"), line_key(line, F.col(host_col)).alias("line")),
-        )
-        return bind(
-            bind(keys, with_neighbours),
-            lambda k: F.transform(
-                all_lines,
-                lambda line, i: F.struct(
-                    i.alias("place"),
-                    F.get(k["keys"], i)["line"].alias("line"),
-                    F.length(line).alias("length"),
-                    solid_length(line).alias("chars"),
-                    F.when(F.get(k["least"], F.lit(0)) == F.get(k["keys"], i), F.get(k["least"], F.lit(1))["line"])
-                    .otherwise(F.get(k["least"], F.lit(0))["line"]).alias("document"),
-                ),
-            ),
-        )
+        keys = F.transform(all_lines, lambda line: F.struct((-F.length(line)).alias("size"), line_key(line, F.col(host_col)).alias("line")))
 
-    found = docs.select(F.col(id_col).alias("id"), F.inline(bind(lines, entries)))
-    exploded = stored(found.where(F.col("length") <= MAX_LINE_CHARS).drop("length"), "lines")
-    frequent = (
-        exploded.groupBy("line").agg(F.count_distinct(F.coalesce("document", F.lit(0))).alias("documents"))
-        .where(F.col("documents") > max_documents).select("line")
-    )
+        def entry(k: Column, line: Column, i: Column) -> Column:
+            own = F.get(k["keys"], i)["line"]
+            others = F.filter(k["longest"], lambda other: other["line"] != own)
+            return F.struct(
+                i.alias("place"), own.alias("line"), solid_length(line).alias("chars"), F.transform(others, lambda other: other["line"]).alias("others")
+            )
+
+        return bind(bind(keys, with_longest), lambda k: F.transform(all_lines, lambda line, i: entry(k, line, i)))
+
+    exploded = stored(docs.select(F.col(id_col).alias("id"), F.inline(bind(lines, entries))), "lines")
+    different = [F.count_distinct(F.coalesce(F.get("others", F.lit(k)), F.lit(0))) for k in range(COMPARED)]
+    frequent = exploded.groupBy("line").agg(F.greatest(*different).alias("documents")).where(F.col("documents") > max_documents).select("line")
     return (
         exploded.select("id", "place", "line", "chars").join(frequent, "line", "left_semi").distinct()
         .groupBy("id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("chars"))
