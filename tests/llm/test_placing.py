@@ -34,6 +34,20 @@ def test_mix(spark, crowded):
     assert np.abs(lead).max() / 2 < 10 and {r.doc_id for r in rows} == set(range(400))
 
 
+def test_mix_of_many_uneven_sources(spark):
+    """Made-up weights: more sources than a cycle has slots, one with most of the weight."""
+    weights = {"big": 3000.0} | {f"s{i}": 0.1 + i % 7 for i in range(1200)}
+    rows = [(i, "big") for i in range(2000)] + [(5000 + i, f"s{i}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string")
+    places = sorted(mixing.mix(docs, weights, block=1).collect(), key=lambda r: r.position)
+    assert [r.position for r in places] == list(range(len(places)))
+    assert {r.doc_id for r in places} == {i for i, _ in rows}
+    total = sum(weights.values())
+    for source in ("big", "s0", "s6", "s1199"):
+        served = np.cumsum([r.source == source for r in places])
+        assert np.abs(served - np.arange(1, len(places) + 1) * weights[source] / total).max() < 2
+
+
 def test_shards(crowded):
     rows = sharding.shard_by_bytes(crowded, 8).collect()
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == Counter(

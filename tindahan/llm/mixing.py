@@ -7,6 +7,11 @@ earliest deadline keeps each source within one block of its share at every
 point of the mix. Weights are fractions of a cycle, after which the schedule
 repeats, so the slot of any block follows from its number: the schedule of one
 cycle is worked out from the weights, and the documents are placed in parallel.
+
+Where sources are too many or too light for a cycle, they are the leaves of a
+binary tree instead. Each node deals its blocks to its two branches in
+proportion to their weights, so the place of a block follows from its number
+and the weights on the way up, and each source stays within two blocks of its share.
 """
 
 from __future__ import annotations
@@ -19,8 +24,12 @@ from pyspark.sql import functions as F
 
 from tindahan.llm.tables import local_rows, running_totals, stored, whole
 
-#: Slots after which the schedule repeats, and so the precision of weights. It must exceed the number of sources.
+#: Slots after which the schedule repeats, and so the precision of weights.
 CYCLE = 1000
+#: Slots of a cycle that the lightest source must be worth, or else the sources are dealt by a tree.
+LEAST_SLOTS = 10
+#: Units in which a tree measures weights.
+UNITS = 2**30
 #: Documents in a block.
 BLOCK = 32
 #: Default weights are document counts to this power: small sources are raised, large ones lowered.
@@ -57,6 +66,42 @@ def cycle_slots(slots: dict[str, int]) -> list[tuple[str, int, int]]:
     return placed
 
 
+def branches(weights: dict[str, float]) -> dict[str, list[dict]]:
+    """The way of each source up a Huffman tree: its branch's weight (``part``), both branches' (``whole``), and whether it is the second."""
+    total = sum(weights.values())
+    heap = [(max(1, round(UNITS * w / total)), k) for k, w in enumerate(weights.values())]
+    heapq.heapify(heap)
+    above: dict[int, tuple[int, dict]] = {}
+    for node in range(len(heap), 2 * len(heap) - 1):
+        (light, a), (heavy, b) = heapq.heappop(heap), heapq.heappop(heap)
+        above[a] = node, {"part": light, "whole": light + heavy, "second": False}
+        above[b] = node, {"part": heavy, "whole": light + heavy, "second": True}
+        heapq.heappush(heap, (light + heavy, node))
+    ways = {}
+    for node, source in enumerate(weights):
+        way = ways[source] = []
+        while node in above:
+            node, step = above[node]
+            way.append(step)
+    return ways
+
+
+def dealt_slot(block: int, way: list[dict]) -> int:
+    """Slot of a source's block: at each node, the place of the branch's block among those of both."""
+    for n in way:
+        block = ((2 * block + 1) * n["whole"] - (not n["second"])) // (2 * n["part"])
+    return block
+
+
+def dealt_blocks(slots: int, way: list[dict]) -> int:
+    """Blocks of a source in the first ``slots`` slots."""
+    for n in reversed(way):
+        first = n["whole"] - n["part"] if n["second"] else n["part"]
+        to_first = (2 * slots * first + n["whole"]) // (2 * n["whole"])
+        slots = slots - to_first if n["second"] else to_first
+    return slots
+
+
 def _source(source: Column) -> Column:
     """Name of a source as a key: a null source is a source of its own."""
     return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
@@ -87,6 +132,25 @@ def mix(
     if not counts:
         return numbered.select(F.col("nth").alias("position"), "doc_id", "source", F.col("nth").alias("epoch"))
     named = {k: n**TEMPERATURE if weights is None else weights[k[1:] if k else None] for k, n in counts.items()}
+    rounds = F.expr("(served - 1 - nth) div docs")
+
+    def repeated(sources: DataFrame) -> DataFrame:
+        return (
+            numbered.join(F.broadcast(sources), "key")
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), rounds)))
+            .withColumn("at", F.col("nth") + F.col("epoch") * F.col("docs"))
+            .withColumn("block", F.expr(f"at div {block}"))
+        )
+
+    if min(named.values()) * cycle < LEAST_SLOTS * sum(named.values()):
+        ways = branches(named)
+        length = 1 + max(dealt_slot(math.ceil(n / block) - 1, ways[s]) for s, n in counts.items())
+        sources = local_rows(
+            docs.sparkSession, [{"key": s, "docs": n, "served": dealt_blocks(length, ways[s]) * block, "way": ways[s]} for s, n in counts.items()],
+            "key string, docs bigint, served bigint, way array<struct<part: bigint, whole: bigint, second: boolean>>",
+        )
+        slot = F.expr("aggregate(way, block, (b, n) -> ((2 * b + 1) * n.whole - if(n.second, 0, 1)) div (2 * n.part))")
+        return repeated(sources).select((slot * block + F.col("at") % block).alias("position"), "doc_id", "source", "epoch")
     slots = shares(named, cycle)
     placed = cycle_slots(slots)
     slot_of = {(s, i): slot for s, i, slot in placed}
@@ -102,14 +166,7 @@ def mix(
         "key string, docs bigint, slots bigint, served bigint",
     )
     schedule = local_rows(spark, [{"key": s, "turn": i, "slot": k} for s, i, k in placed], "key string, turn bigint, slot bigint")
-    rounds = F.expr("(served - 1 - nth) div docs")
-    taken = (
-        numbered.join(F.broadcast(sources), "key")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), rounds)))
-        .withColumn("at", F.col("nth") + F.col("epoch") * F.col("docs"))
-        .withColumn("block", F.expr(f"at div {block}"))
-        .withColumn("turn", F.col("block") % F.col("slots"))
-    )
+    taken = repeated(sources).withColumn("turn", F.col("block") % F.col("slots"))
     position = (F.expr("block div slots") * cycle + F.col("slot")) * block + F.col("at") % block
     return taken.join(F.broadcast(schedule), ["key", "turn"]).select(position.alias("position"), "doc_id", "source", "epoch")
 
