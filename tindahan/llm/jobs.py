@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tindahan.llm import (
+    centroids,
     exact_dedup,
+    hard_negatives,
     line_chunks,
     line_quality,
     mixing,
@@ -18,20 +20,30 @@ from tindahan.llm import (
     quality_classifier,
     sharding,
     simhash,
+    toxicity,
 )
 
 #: Words in a shingle of the near-duplicate fingerprints.
 SHINGLE_WORDS = 3
 #: Documents whose id hashes to this part of four are never learnt from.
 HELD_OUT, PARTS = 2, 4
-#: A document of this score or more is predicted to be good.
-GOOD = 0.7
+#: The same for toxicity.
+TOXIC_HELD_OUT, TOXIC_PARTS = 1, 3
+#: A document of this score or more is predicted to be good, or toxic.
+LIKELY = 0.7
+#: Every so many ids, a vector is an anchor; every so many, a label is wrong on purpose, as labels in use are.
+ANCHOR_EVERY, MISLABEL_EVERY, LABELS = 100, 7, 10
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def _part_of_ids(parts: int) -> Column:
+    """Which of ``parts`` a document belongs to by its id; a null id belongs to none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
+
+
 def ranks_path(tokenizer_dir: str | None = None) -> str:
     """File of BPE ranks in the vocabulary folder, by default the one that TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -75,11 +87,11 @@ def page_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled documents that are not held out."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % PARTS == HELD_OUT, F.lit(False))
+    held_out = _part_of_ids(PARTS) == HELD_OUT
     scored = quality_classifier.learn_and_score(
         _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"), held_out
     )
-    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
 
 
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +102,22 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds."""
     return line_chunks.remove_repeated(_documents(spark, tables_dir))
+
+
+def toxicity_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled documents that are not held out."""
+    held_out = _part_of_ids(TOXIC_PARTS) == TOXIC_HELD_OUT
+    scored = toxicity.learn_and_score(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"), held_out)
+    return scored.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
+
+
+def hard_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a seventh of the labels is shifted to the next, as noise."""
+    shifted = F.when(F.col("vec_id") % MISLABEL_EVERY == 0, (F.col("label") + 1) % LABELS).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").withColumn("label", shifted)
+    return hard_negatives.mine(vectors, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def vector_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector after three rounds, with its distance and the clusters' inertia."""
+    return centroids.with_inertia(*centroids.cluster(spark.read.parquet(f"{tables_dir}/embeddings.parquet")))
