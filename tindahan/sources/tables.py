@@ -1,12 +1,16 @@
 """Typed reads of the stored tables.
 
-A read compares the file's schema with the declared one and fails on a
-missing or mistyped column instead of quietly yielding nulls; a failed read
-must never turn into a dashboard of zeros.
+A read compares the schema of all part files with the declared one and fails
+on a missing or mistyped column instead of quietly yielding nulls; a failed
+read must never turn into a dashboard of zeros.
 """
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +18,12 @@ from pyspark.sql import types as T
 from tindahan import schemas
 
 
+#: Name of a part file that Spark wrote; all files of one write carry the same id and have the same columns.
+PART_FILE = re.compile(r"(.*/)?part-\d+-([0-9a-f-]{36})[^/]*$")
+#: Footers read at a time.
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
@@ -34,24 +44,45 @@ def _strip_nullability(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
+def one_file_per_write(files: list[str]) -> list[str]:
+    """A file of each write that left some of ``files``; a file whose write is unknown stands for itself."""
+    found = {}
+    for file in sorted(files):
+        part = PART_FILE.match(file)
+        found.setdefault((part[1], part[2]) if part else file, file)
+    return list(found.values())
+
+
+def _problems(found: T.StructType, schema: T.StructType) -> list[str]:
+    types = {f.name: f.dataType for f in found.fields}
+    return [
+        f"missing column {f.name}" if f.name not in types
+        else f"column {f.name} is {types[f.name].simpleString()}, expected {f.dataType.simpleString()}"
+        for f in schema.fields
+        if f.name not in types or _strip_nullability(types[f.name]) != _strip_nullability(f.dataType)
+    ]
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: str | None = None) -> DataFrame:
-    """Read Parquet at ``path`` as ``schema``, failing on a schema mismatch.
+    """Read Parquet at ``path`` as ``schema``, failing if any part file lacks a column or has it with another type.
 
-    Only the file footer is consulted for the check; the scan itself uses the
-    declared schema, so column pruning and filter pushdown work as usual.
+    Only footers are read for the check, one for each write that the table
+    consists of; the scan itself uses the declared columns, so column pruning
+    and filter pushdown work as usual.
     """
     stored = spark.read.parquet(path)
-    found = {f.name: f.dataType for f in stored.schema.fields}
-    problems = []
-    for field in schema.fields:
-        if field.name not in found:
-            problems.append(f"missing column {field.name}")
-        elif _strip_nullability(found[field.name]) != _strip_nullability(field.dataType):
-            problems.append(f"column {field.name} is {found[field.name].simpleString()}, expected {field.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"{name or path}: " + "; ".join(problems))
-    cols = [F.col(f.name).cast(f.dataType) if isinstance(found[f.name], T.TimestampNTZType) else F.col(f.name) for f in schema.fields]
-    return stored.select(*cols)
+    files = one_file_per_write([unquote(file) for file in stored.inputFiles()])
+    schemas_found = {path: stored.schema}
+    if len(files) > 1:
+        reader = spark.read.option("basePath", path)
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            schemas_found |= dict(zip(files, pool.map(lambda file: reader.parquet(file).schema, files), strict=True))
+    for file, found in schemas_found.items():
+        problems = _problems(found, schema)
+        if problems:
+            raise SchemaMismatch(f"{name or path}: {file}: " + "; ".join(problems))
+    zoneless = {f.name for f in stored.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    return stored.select(*[F.col(f.name).cast(f.dataType) if f.name in zoneless else F.col(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
