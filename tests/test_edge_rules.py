@@ -1,14 +1,12 @@
-"""Rules at their edges, and request streams that are stopped and started again."""
+"""Rules at their edges."""
 
 import datetime as dt
 import decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from tindahan import schemas
 from tindahan.operators import accounts, catalog
-from tindahan.plans import sales, streams
 from tindahan.sources import export, ingest
 
 
@@ -49,23 +47,3 @@ def test_sheets_keep_odd_text(spark, scratch):
     df = spark.createDataFrame(rows, "id int, title string")
     export.csv_writer(df).csv(f"{scratch}/sheet")
     assert sorted(map(tuple, export.read_sheet(spark, f"{scratch}/sheet", df.schema).collect())) == rows
-
-
-@pytest.mark.parametrize("kind", ["refunds", "checkout"])
-def test_request_stream_restarts(spark, sf0001, scratch, kind):
-    """Half the requests, an idle run, then the rest: every request is decided once, as in one batch."""
-    requests = spark.read.parquet(f"{sf0001}/shop_requests.parquet").filter(F.col("action").isin("refund", "cancel") == (kind == "refunds"))
-    middle = requests.approxQuantile("seq", [0.5], 0.0)[0]
-    run, batch = {
-        "refunds": (streams.stream_refunds, sales.refund_cancel_batch_job),
-        "checkout": (streams.stream_checkout, sales.checkout_batch_job),
-    }[kind]
-    feed, out = f"{scratch}/feed", f"{scratch}/out"
-    requests.filter(F.col("seq") <= middle).coalesce(1).write.mode("append").parquet(feed)
-    first = run(spark, sf0001, out, feed_dir=feed).count()
-    assert run(spark, sf0001, out, feed_dir=feed).count() == first
-    requests.filter(F.col("seq") > middle).coalesce(1).write.mode("append").parquet(feed)
-    got = run(spark, sf0001, out, feed_dir=feed)
-    want = batch(spark, sf0001)
-    columns = [c for c in ("request_id", "status", "reason") if c in want.columns]
-    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))

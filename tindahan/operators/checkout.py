@@ -40,9 +40,14 @@ def checkout_requests(shop_requests: DataFrame) -> DataFrame:
 
 
 def stock_snapshot(products: DataFrame, orders: DataFrame) -> DataFrame:
-    """``(product_id, available, title, category, price)`` for catalog products."""
+    """``(product_id, available, taken, title, category, price)`` for catalog products.
+
+    ``taken`` counts units sold since the snapshot, 0 here: carts are checked on their
+    own against ``available`` and compete for what is left of it.
+    """
     return available_stock(products, orders).select(
-        F.col("id").alias("product_id"), F.col("available_stock").alias("available"), "title", "category", "price"
+        F.col("id").alias("product_id"), F.col("available_stock").alias("available"), F.lit(0).cast("bigint").alias("taken"),
+        "title", "category", "price",
     )
 
 
@@ -149,7 +154,9 @@ def checkout_decisions(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     lines = request_lines(requests, snapshot)
     errs = own_errors(requests, lines)
     ok = errs.filter(F.col("reason").isNull()).select("request_id")
-    candidates = lines.join(ok, "request_id", "left_semi").select("request_id", "seq", "product_id", "quantity", "available")
+    candidates = lines.join(ok, "request_id", "left_semi").select(
+        "request_id", "seq", "product_id", "quantity", (F.col("available") - F.col("taken")).alias("available")
+    )
     verdict = allocate(candidates)
     out = errs.join(verdict, "request_id", "left")
     applied = F.col("reason").isNull() & F.coalesce(F.col("accepted"), F.lit(False))
