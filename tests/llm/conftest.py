@@ -30,5 +30,5 @@ def docs(spark):
 @pytest.fixture(scope="session")
 def crowded(docs):
     """The documents with further columns whose names the operators use inside."""
-    names = ["digest", "key", "position", "size", "_id", "_lines", "fingerprint", "length", "host", "features", "keep_id", "version"]
+    names = ["digest", "key", "position", "size", "_id", "_lines", "fingerprint", "length", "host", "features", "keep_id", "version", "meta.lang"]
     return docs.withColumns({n: F.lit("clash") for n in names})

@@ -14,13 +14,20 @@ from tindahan.llm import jobs, mixing, packing, page_text, sharding
 from .conftest import SCHEMA
 
 
-def test_schedule_stays_within_a_block():
-    slots = mixing.shares({"a": 0.61, "b": 0.3, "c": 0.05, "d": 0.0399, "e": 0.0001}, 1000)
-    assert sum(slots.values()) == 1000 and min(slots.values()) >= 1
-    placed = mixing.cycle_slots(slots)
-    for source, n in slots.items():
-        served = np.cumsum([s == source for s, _, _ in placed])
-        assert np.abs(served - np.arange(1, 1001) * n / 1000).max() < 1
+@pytest.mark.parametrize("weights, blocks", [
+    ({"a": 0.5004, "b": 0.4996}, 50_000),
+    ({"a": 0.61, "b": 0.3, "c": 0.05, "d": 0.0399, "e": 0.0001}, 5),
+    ({f"s{i}": 1 / (i + 1) ** 2 for i in range(300)}, 1),
+    ({f"s{i}": 1.0 for i in range(7)}, 100),
+])
+def test_schedule_stays_within_a_block(weights, blocks):
+    """Every source is within one block of its exact share after every slot, and no slot is left out."""
+    slots = mixing.schedule(weights, dict.fromkeys(weights, blocks))
+    length = sum(map(len, slots.values()))
+    assert sorted(t for at in slots.values() for t in at) == list(range(length)) and min(map(len, slots.values())) >= blocks
+    for source, at in slots.items():
+        served = np.bincount(at, minlength=length).cumsum()
+        assert np.abs(served - np.arange(1, length + 1) * weights[source] / sum(weights.values())).max() < 1 + 1e-6
 
 
 def test_mix(spark, crowded):
@@ -35,7 +42,7 @@ def test_mix(spark, crowded):
 
 
 def test_mix_of_many_uneven_sources(spark):
-    """Made-up weights: more sources than a cycle has slots, one with most of the weight."""
+    """Made-up weights: more than a thousand light sources, and one with most of the weight."""
     weights = {"big": 3000.0} | {f"s{i}": 0.1 + i % 7 for i in range(1200)}
     rows = [(i, "big") for i in range(2000)] + [(5000 + i, f"s{i}") for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string")
@@ -45,7 +52,40 @@ def test_mix_of_many_uneven_sources(spark):
     total = sum(weights.values())
     for source in ("big", "s0", "s6", "s1199"):
         served = np.cumsum([r.source == source for r in places])
-        assert np.abs(served - np.arange(1, len(places) + 1) * weights[source] / total).max() < 2
+        assert np.abs(served - np.arange(1, len(places) + 1) * weights[source] / total).max() < 1 + 1e-6
+
+
+def test_blocks_grow_where_a_mix_would_need_too_many(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 10)
+    docs = spark.createDataFrame([(i, "x" if i % 4 else "y") for i in range(400)], "doc_id bigint, source string")
+    rows = sorted(mixing.mix(docs, {"x": 0.5, "y": 0.5}, block=1).collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(540)) and {r.doc_id for r in rows} == set(range(400))
+    assert np.abs(np.cumsum([1 if r.source == "x" else -1 for r in rows])).max() / 2 < 60
+
+
+def test_sequences_follow_the_mix(spark, scratch):
+    """Source shares over the packed sequences, from the start to any later point, are those of the mix."""
+    rng = np.random.default_rng(2)
+    rows = [(i, "word " * int(n), "en", "x" if i % 5 else "y", 0) for i, n in enumerate(rng.integers(5, 400, 6000))]
+    mixing.mixed(spark.createDataFrame(rows, SCHEMA), {"x": 0.7, "y": 0.3}).write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(packing, "WINDOW", 500)
+        packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    in_mix = sorted(packed, key=lambda r: (r.place, r.start))
+    assert len({r.place for r in packed}) == mixed.count() > 6000
+    in_sequences = sorted(packed, key=lambda r: (r.sequence_id, r.offset))
+    of = {r[0]: r[3] == "x" for r in rows}
+    shares = np.cumsum([of[r.doc_id] for r in in_sequences]) / np.arange(1, len(packed) + 1)
+    assert np.abs(shares[1000:] - 0.7).max() < 0.05
+    places = {id(r): n for n, r in enumerate(in_mix)}
+    assert max(abs(places[id(r)] - n) for n, r in enumerate(in_sequences)) < 500
+
+
+def test_short_texts_leave_no_padding(spark):
+    docs = spark.createDataFrame([(i, "word " * 9, "en", "x", 0) for i in range(4000)], SCHEMA)
+    rows = packing.pack_documents(docs.coalesce(1), jobs.ranks_path()).collect()
+    assert sum(r.length for r in rows) / (2048 * len({r.sequence_id for r in rows})) > 0.8
 
 
 def test_shards(crowded):
@@ -75,10 +115,10 @@ def test_pieces_hold_the_tokenizer_ids(crowded):
     assert all(sum(s) <= 512 and len(s) <= 8 for s in sequences.values())
 
 
-@pytest.mark.parametrize("text", ["a  b", " lead", "tail ", "a \n b", "it's 5,000.5 Ünï—x", "\n\n", "a.b. ,c", "x  y", "don't. we'll"])
-def test_ids_of_odd_spacing(text):
-    words = packing._words(jobs.ranks_path())
-    assert words.ids(text) == np.array(words.encode(text), "<u4").tobytes()
+@pytest.mark.parametrize("text", ["a  b", " lead", "tail ", "a \n b", "it's 5,000.5 Ünï—x", "\n\n", "a.b. ,c", "x  y", "don't. we'll", "a<|endoftext|> b", "x <|endoftext|><|endoftext|>", "<|endoftext"])
+def test_ids_of_odd_texts(text):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert packing._words(jobs.ranks_path()).ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_packing_keeps_all_limits():
@@ -140,6 +180,22 @@ def test_page_text_in_elements_named_like_asides(spark, around):
     assert {r.page_id: r.text for r in page_text.extract(pages).collect()} == {i: f"Text {i} is {'abcdefgh'[i] * 200}" for i in range(8)}
 
 
+def test_comments_are_never_text(spark):
+    """Pages made up for the test: the comments, different on every page, are longer than the article around them."""
+    for tag in ("article", "div"):
+        html = [
+            f"<{tag}><p>Text {i}</p><div class='comments'>{''.join(f'<p>Reader {i} says {k} {chr(97 + i) * 90}</p>' for k in range(9))}</div></{tag}>"
+            for i in range(10)
+        ]
+        pages = spark.createDataFrame([(i, "http://a.example", h) for i, h in enumerate(html)], "page_id int, url string, html string")
+        assert {r.page_id: r.text for r in page_text.extract(pages).collect()} == {i: f"Text {i}" for i in range(10)}
+
+
+def test_elements_inside_a_paragraph_do_not_end_it():
+    html = "<p>one <script>var a = '<p>';</script>two <input type=text> <svg><path/></svg>three<p>four"
+    assert [text for _, text in page_text.blocks_of(html)] == ["one two three", "four"]
+
+
 def test_wrapper_generalises():
     one, two = page_text.fold(["h", "p", "p", "p", "f"]), page_text.fold(["h", "i", "p", "f"])
     merged = page_text.generalise(one, two)

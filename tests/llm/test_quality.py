@@ -56,6 +56,23 @@ def test_long_notice_on_every_page(spark):
     assert {r.doc_id: r.text for r in line_quality.clean(docs).collect()} == dict(enumerate(own))
 
 
+def test_many_long_notices_on_every_page(spark):
+    """Made-up pages with a menu and more long notices than own lines: all of what they share goes."""
+    rng = random.Random(8)
+    shared = "\n".join(["Home and news and contact", *[prose(rng, 25) for _ in range(5)]])
+    own = [f"{prose(rng, 40)}\n{prose(rng, 30)}" for _ in range(40)]
+    docs = spark.createDataFrame([(i, f"{shared}\n{text}", "", "a", 0) for i, text in enumerate(own)], SCHEMA)
+    assert {r.doc_id: r.text for r in line_quality.clean(docs).collect()} == dict(enumerate(own))
+
+
+def test_near_copies_keep_their_lines(spark):
+    """A made-up page in three hundred copies, each with one line changed."""
+    rng = random.Random(9)
+    lines = [prose(rng, 15) for _ in range(20)]
+    docs = [(i, "\n".join([*lines[: i % 20], f"changed {i} {prose(rng, 10)}", *lines[i % 20 + 1 :]]), "", "a", 0) for i in range(300)]
+    assert {r.doc_id: r.text for r in line_quality.clean(spark.createDataFrame(docs, SCHEMA)).collect()} == {r[0]: r[1] for r in docs}
+
+
 def test_classifier_on_held_out_documents(spark):
     rng = random.Random(4)
     good = [(i, prose(rng, rng.randint(20, 200))) for i in range(300)]

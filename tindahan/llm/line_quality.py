@@ -1,11 +1,12 @@
 """Quality rules from line frequency: lines that many documents of a host repeat are removed, depleted documents rejected.
 
 Lines are normalised and hashed together with their host. A line counts once
-for each *different* document that holds it: copies and near copies of one
-document share their other lines, so documents are told apart by the longest of
-those, and a much-copied page does not turn its own sentences into boilerplate.
-Several of the longest lines are compared, each on its own, since one of them
-may be a notice that all documents share. Everything is built from DataFrame functions.
+for each *different* document that holds it, so that a much-copied page does not
+turn its own sentences into boilerplate. A document with a fifth of its text in
+lines that few others hold is different from all others, however many notices it
+shares with them. One with less is a copy or near copy, and copies of a page are
+told by the frequent lines that they have in common: they count once together.
+Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from tindahan.llm.tables import WHITE, bind, stored, whole, without
 SYMBOLS = "#*$%&|<>"
 #: A line that more different documents of a host hold than this is boilerplate.
 MAX_DOCUMENTS = 20
-#: Other lines by which documents are told apart, longest first.
-COMPARED = 3
+#: Share of its text that a document has in common with others if it is a copy or near copy.
+ALIKE = 0.8
 #: A document must keep this share of its word characters when its boilerplate is gone.
 MIN_LEFT = 0.3
 MIN_WORDS = 50
@@ -89,28 +90,23 @@ def line_key(line: Column, host: Column) -> Column:
 def boilerplate(docs: DataFrame, id_col: str, text_col: str, host_col: str, max_documents: int) -> DataFrame:
     """Per document ``id`` with any: ``lines`` (hashes of its boilerplate lines) and ``chars`` (their characters)."""
     lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), lambda line: solid_length(line) > 0)
-
-    def with_longest(keys: Column) -> Column:
-        return F.struct(keys.alias("keys"), F.slice(F.array_sort(F.array_distinct(keys)), 1, COMPARED + 1).alias("longest"))
-
-    def entries(all_lines: Column) -> Column:
-        keys = F.transform(all_lines, lambda line: F.struct((-F.length(line)).alias("size"), line_key(line, F.col(host_col)).alias("line")))
-
-        def entry(k: Column, line: Column, i: Column) -> Column:
-            own = F.get(k["keys"], i)["line"]
-            others = F.filter(k["longest"], lambda other: other["line"] != own)
-            return F.struct(
-                i.alias("place"), own.alias("line"), solid_length(line).alias("chars"), F.transform(others, lambda other: other["line"]).alias("others")
-            )
-
-        return bind(bind(keys, with_longest), lambda k: F.transform(all_lines, lambda line, i: entry(k, line, i)))
-
-    exploded = stored(docs.select(F.col(id_col).alias("id"), F.inline(bind(lines, entries))), "lines")
-    different = [F.count_distinct(F.coalesce(F.get("others", F.lit(k)), F.lit(0))) for k in range(COMPARED)]
-    frequent = exploded.groupBy("line").agg(F.greatest(*different).alias("documents")).where(F.col("documents") > max_documents).select("line")
+    keyed = F.transform(lines, lambda line: F.struct(line_key(line, F.col(host_col)).alias("line"), solid_length(line).alias("chars")))
+    total = F.aggregate("keyed", F.lit(0), lambda n, k: n + k["chars"]).alias("total")
+    found = stored(docs.select(F.col(id_col).alias("id"), keyed.alias("keyed")).select("id", total, F.inline("keyed")), "lines")
+
+    once = found.select("id", "line").distinct()
+    frequent = once.groupBy("line").count().where(F.col("count") > max_documents).select("line")
+    shared = found.join(frequent, "line", "left_semi").groupBy("id", "line").agg(F.sum("chars").alias("chars"), F.first("total").alias("total"))
+    held = F.collect_list(F.struct("line", "chars"))
+    per_document = stored(shared.groupBy("id").agg(held.alias("held"), F.sum("chars").alias("in_common"), F.first("total").alias("total")), "shared")
+
+    copy = F.col("in_common") >= ALIKE * F.col("total")
+    identity = F.when(copy, F.array_min(F.transform("held", lambda h: h["line"]))).otherwise(F.xxhash64("id"))
+    different = per_document.select(identity.alias("document"), F.inline("held")).select("line", "document").distinct()
+    repeated = different.groupBy("line").count().where(F.col("count") > max_documents).select("line")
     return (
-        exploded.select("id", "place", "line", "chars").join(frequent, "line", "left_semi").distinct()
-        .groupBy("id").agg(F.collect_set("line").alias("lines"), F.sum("chars").alias("chars"))
+        per_document.select("id", F.inline("held")).join(repeated, "line", "left_semi")
+        .groupBy("id").agg(F.collect_list("line").alias("lines"), F.sum("chars").alias("chars"))
     )
 
 
@@ -134,7 +130,9 @@ def assess(
     repeated 3-word windows, and at least 30 % of its word characters outside
     boilerplate lines. A null text has no words and fails. A null host is a
     host of its own. Exact repeats of a row count once in line frequency; rows
-    that share an id but differ in text share the characters removed.
+    that share an id but differ in text share the characters removed. Texts of
+    any length are read whole; an empty table gives an empty result; other
+    columns are ignored.
     """
     judged = _judged(docs.select(id_col, text_col, host_col), id_col, text_col, host_col, max_documents)
     return judged.select(
@@ -146,7 +144,10 @@ def assess(
 def clean(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", max_documents: int = MAX_DOCUMENTS
 ) -> DataFrame:
-    """The documents that ``assess`` keeps, all columns, with their boilerplate lines taken out of the text."""
+    """The documents that ``assess`` keeps, all columns, with their boilerplate lines taken out of the text.
+
+    Odd rows are treated as in ``assess``: null and empty texts go, repeated rows stay or go together.
+    """
     good = _judged(docs, id_col, text_col, host_col, max_documents).where("kept")
     old = F.col("row")[text_col]
     left = F.filter(F.split(old, "\n"), lambda line: ~F.array_contains("lines", line_key(line, F.col("row")[host_col])))

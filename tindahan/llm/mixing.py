@@ -4,101 +4,55 @@ Each source's documents are cut into blocks. A source of weight w owes its
 i-th block between the release time i / w and the deadline (i + 1) / w, in
 slots of one block. Serving, at every slot, the released block with the
 earliest deadline keeps each source within one block of its share at every
-point of the mix. Weights are fractions of a cycle, after which the schedule
-repeats, so the slot of any block follows from its number: the schedule of one
-cycle is worked out from the weights, and the documents are placed in parallel.
-
-Where sources are too many or too light for a cycle, they are the leaves of a
-binary tree instead. Each node deals its blocks to its two branches in
-proportion to their weights, so the place of a block follows from its number
-and the weights on the way up, and each source stays within two blocks of its share.
+point of the mix. Release times and deadlines follow from the exact weight and
+the block's number, for any number of sources.
+
+The schedule is one short list of slots; the documents are placed by it in
+parallel. A mix has at most a fixed number of slots: where a table needs more
+blocks than that, its blocks are larger.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tindahan.llm.tables import local_rows, running_totals, stored, whole
 
-#: Slots after which the schedule repeats, and so the precision of weights.
-CYCLE = 1000
-#: Slots of a cycle that the lightest source must be worth, or else the sources are dealt by a tree.
-LEAST_SLOTS = 10
-#: Units in which a tree measures weights.
-UNITS = 2**30
-#: Documents in a block.
+#: Documents in a block, at least.
 BLOCK = 32
+#: Slots that the longest-lasting source may need, and so the finest grain of a mix.
+SLOTS = 2**18
+#: Units in which weights are measured.
+UNITS = 2**60
 #: Default weights are document counts to this power: small sources are raised, large ones lowered.
 TEMPERATURE = 0.8
 
 
-def shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Slots of each source in a cycle, in proportion to positive weights; the least share is one slot."""
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} sources need a cycle of as many slots at least")
-    total = sum(weights.values())
-    exact = {s: 1 + (cycle - len(weights)) * w / total for s, w in weights.items()} if min(weights.values()) * cycle < total else {
-        s: cycle * w / total for s, w in weights.items()
-    }
-    slots = {s: int(x) for s, x in exact.items()}
-    for s in sorted(slots, key=lambda s: (slots[s] - exact[s], s))[: cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, list[int]]:
+    """Slots of each source's blocks, in order, until every source has been served its ``blocks``.
 
-def cycle_slots(slots: dict[str, int]) -> list[tuple[str, int, int]]:
-    """``(source, block, slot)`` of one cycle: at each slot the released block with the earliest deadline."""
-    cycle = sum(slots.values())
-    released = sorted((i * cycle // n, -(-(i + 1) * cycle // n), s, i) for s, n in slots.items() for i in range(n))
-    released.reverse()
-    ready: list[tuple[int, str, int]] = []
-    placed = []
-    for slot in range(cycle):
-        while released and released[-1][0] <= slot:
-            _, deadline, source, block = released.pop()
-            heapq.heappush(ready, (deadline, source, block))
-        _, source, block = heapq.heappop(ready)
-        placed.append((source, block, slot))
-    return placed
-
-
-def branches(weights: dict[str, float]) -> dict[str, list[dict]]:
-    """The way of each source up a Huffman tree: its branch's weight (``part``), both branches' (``whole``), and whether it is the second."""
+    At each slot the released block with the earliest deadline is served; ties go by name.
+    """
     total = sum(weights.values())
-    heap = [(max(1, round(UNITS * w / total)), k) for k, w in enumerate(weights.values())]
-    heapq.heapify(heap)
-    above: dict[int, tuple[int, dict]] = {}
-    for node in range(len(heap), 2 * len(heap) - 1):
-        (light, a), (heavy, b) = heapq.heappop(heap), heapq.heappop(heap)
-        above[a] = node, {"part": light, "whole": light + heavy, "second": False}
-        above[b] = node, {"part": heavy, "whole": light + heavy, "second": True}
-        heapq.heappush(heap, (light + heavy, node))
-    ways = {}
-    for node, source in enumerate(weights):
-        way = ways[source] = []
-        while node in above:
-            node, step = above[node]
-            way.append(step)
-    return ways
-
-
-def dealt_slot(block: int, way: list[dict]) -> int:
-    """Slot of a source's block: at each node, the place of the branch's block among those of both."""
-    for n in way:
-        block = ((2 * block + 1) * n["whole"] - (not n["second"])) // (2 * n["part"])
-    return block
-
-
-def dealt_blocks(slots: int, way: list[dict]) -> int:
-    """Blocks of a source in the first ``slots`` slots."""
-    for n in reversed(way):
-        first = n["whole"] - n["part"] if n["second"] else n["part"]
-        to_first = (2 * slots * first + n["whole"]) // (2 * n["whole"])
-        slots = slots - to_first if n["second"] else to_first
+    units = {s: max(1, int(UNITS * (w / total))) for s, w in weights.items()}
+    whole_units = sum(units.values())
+    slots: dict[str, list[int]] = {s: [] for s in weights}
+    waiting = [(0, s) for s in weights]
+    ready: list[tuple[int, str]] = []
+    owed, slot = sum(1 for n in blocks.values() if n), 0
+    while owed:
+        while waiting and waiting[0][0] <= slot:
+            source = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * whole_units // units[source]), source))
+        source = heapq.heappop(ready)[1]
+        slots[source].append(slot)
+        owed -= len(slots[source]) == blocks[source]
+        heapq.heappush(waiting, (len(slots[source]) * whole_units // units[source], source))
+        slot += 1
     return slots
 
 
@@ -108,12 +62,7 @@ def _source(source: Column) -> Column:
 
 
 def mix(
-    docs: DataFrame,
-    weights: dict[str, float] | None = None,
-    id_col: str = "doc_id",
-    source_col: str = "source",
-    block: int = BLOCK,
-    cycle: int = CYCLE,
+    docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source", block: int = BLOCK
 ) -> DataFrame:
     """Places of the documents in the mix: ``position`` (gapless from 0), ``doc_id``, ``source``, ``epoch``.
 
@@ -121,9 +70,11 @@ def mix(
     been served in full, and sources that run out before start again, with
     ``epoch`` counting their rounds. Without ``weights``, each source weighs its
     number of documents to the power 0.8. A source with documents must have a
-    positive weight. Documents of a source come in a fixed random order. Rows
-    that repeat an id within a source take one place together; a null source
-    and a null id count as values. An empty table gives an empty mix.
+    positive weight; there is one weight for each source, so both fit the driver.
+    Documents of a source come in a fixed random order. Rows that repeat an id
+    within a source take one place together; a null source and a null id count
+    as values. Texts are not looked at, so their length plays no part. An empty
+    table gives an empty mix. Other columns are ignored.
     """
     ids = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(source_col).cast("string").alias("source")).distinct()
     ordered = ids.withColumns({"key": _source(F.col("source")), "shuffled": F.xxhash64("doc_id"), "one": F.lit(1)})
@@ -132,48 +83,45 @@ def mix(
     if not counts:
         return numbered.select(F.col("nth").alias("position"), "doc_id", "source", F.col("nth").alias("epoch"))
     named = {k: n**TEMPERATURE if weights is None else weights[k[1:] if k else None] for k, n in counts.items()}
-    rounds = F.expr("(served - 1 - nth) div docs")
-
-    def repeated(sources: DataFrame) -> DataFrame:
-        return (
-            numbered.join(F.broadcast(sources), "key")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), rounds)))
-            .withColumn("at", F.col("nth") + F.col("epoch") * F.col("docs"))
-            .withColumn("block", F.expr(f"at div {block}"))
-        )
-
-    if min(named.values()) * cycle < LEAST_SLOTS * sum(named.values()):
-        ways = branches(named)
-        length = 1 + max(dealt_slot(math.ceil(n / block) - 1, ways[s]) for s, n in counts.items())
-        sources = local_rows(
-            docs.sparkSession, [{"key": s, "docs": n, "served": dealt_blocks(length, ways[s]) * block, "way": ways[s]} for s, n in counts.items()],
-            "key string, docs bigint, served bigint, way array<struct<part: bigint, whole: bigint, second: boolean>>",
-        )
-        slot = F.expr("aggregate(way, block, (b, n) -> ((2 * b + 1) * n.whole - if(n.second, 0, 1)) div (2 * n.part))")
-        return repeated(sources).select((slot * block + F.col("at") % block).alias("position"), "doc_id", "source", "epoch")
-    slots = shares(named, cycle)
-    placed = cycle_slots(slots)
-    slot_of = {(s, i): slot for s, i, slot in placed}
-    last = {s: math.ceil(n / block) - 1 for s, n in counts.items()}
-    length = 1 + max(last[s] // slots[s] * cycle + slot_of[s, last[s] % slots[s]] for s in counts)
-    whole, rest = divmod(length, cycle)
-    served = dict.fromkeys(counts, 0)
-    for s, _, slot in placed:
-        served[s] += whole + (slot < rest)
-    spark = docs.sparkSession
-    sources = local_rows(
-        spark, [{"key": s, "docs": n, "slots": slots[s], "served": served[s] * block} for s, n in counts.items()],
-        "key string, docs bigint, slots bigint, served bigint",
+    longest = max(n * sum(named.values()) / named[k] for k, n in counts.items())
+    block = max(block, int(-(-longest // SLOTS)))
+    slots = schedule(named, {k: -(-n // block) for k, n in counts.items()})
+    served = local_rows(
+        docs.sparkSession, [{"key": k, "docs": n, "served": len(slots[k]) * block} for k, n in counts.items()], "key string, docs bigint, served bigint"
+    )
+    lists = local_rows(docs.sparkSession, [{"key": k, "slots": at} for k, at in slots.items()], "key string, slots array<bigint>")
+    places = lists.select("key", F.posexplode("slots").alias("block", "slot"))
+    taken = (
+        numbered.join(F.broadcast(served), "key")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr("(served - 1 - nth) div docs"))))
+        .withColumn("at", F.col("nth") + F.col("epoch") * F.col("docs"))
+        .withColumn("block", F.expr(f"cast(at div {block} as int)"))
     )
-    schedule = local_rows(spark, [{"key": s, "turn": i, "slot": k} for s, i, k in placed], "key string, turn bigint, slot bigint")
-    taken = repeated(sources).withColumn("turn", F.col("block") % F.col("slots"))
-    position = (F.expr("block div slots") * cycle + F.col("slot")) * block + F.col("at") % block
-    return taken.join(F.broadcast(schedule), ["key", "turn"]).select(position.alias("position"), "doc_id", "source", "epoch")
+    position = F.col("slot") * block + F.col("at") % block
+    return taken.join(F.broadcast(places), ["key", "block"]).select(position.alias("position"), "doc_id", "source", "epoch")
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """The documents in the order of the mix, all columns; partitions follow one another."""
+    """The documents in the order of the mix, all columns; partitions follow one another.
+
+    Written as files, the table keeps that order: the files in the order of their
+    names, the rows in that of each file (see ``written_order``). Odd rows are
+    treated as in ``mix``; repeated rows follow one another.
+    """
     places = mix(docs, weights, id_col, source_col)
     row = F.col("row")
     same = row[id_col].eqNullSafe(F.col("doc_id")) & row[source_col].eqNullSafe(F.col("source"))
     return whole(docs).join(places, same).repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+
+
+def written_order(docs: DataFrame) -> Column:
+    """The place of each row in a table read from Parquet files: by the number in a file's name, then by row.
+
+    Rows that do not come straight from files are taken in the order in which Spark has them.
+    """
+    try:
+        docs.select("_metadata.row_index").schema
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("bigint")
+    return F.coalesce(file, F.lit(0)) * F.lit(2**40) + F.col("_metadata.row_index")

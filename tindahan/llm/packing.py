@@ -10,6 +10,8 @@ first; only its rest is packed with others.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 import zlib
 from array import array
@@ -21,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tindahan.llm.tables import stored
@@ -40,10 +42,10 @@ WINDOW = 16_384
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold. By default only tokens bind; instruction data sets the others."""
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -51,6 +53,15 @@ def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+def added_tokens(ranks_path: str) -> dict[str, int]:
+    """Tokens that the vocabulary adds to its pieces, from the tokenizer file of the same name beside the ranks, if there is one."""
+    path = os.path.splitext(ranks_path)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 class Words(dict):
     """Token ids (little-endian, 32 bits) of words with the space before them, worked out once per worker."""
 
@@ -59,9 +70,19 @@ class Words(dict):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.encode = encoding.encode_ordinary
+        self.ordinary = encoding.encode_ordinary
+        self.added = added_tokens(ranks_path)
+        self.marks = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.merge = encoding._core_bpe.encode_single_piece
 
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text of any kind; an added token has its own id and parts the text before it from that after it."""
+        ids, at = [], 0
+        for mark in self.marks.finditer(text):
+            ids += [*self.ordinary(text[at : mark.start()]), self.added[mark.group()]]
+            at = mark.end()
+        return ids + self.ordinary(text[at:])
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
@@ -77,7 +98,7 @@ class Words(dict):
 
     def ids(self, text: str) -> bytes:
         """Ids of a text. No token reaches from a word into the white space after it, so single spaces cut the text."""
-        if WIDE_SPACE.search(text):
+        if WIDE_SPACE.search(text) or self.marks.search(text):
             return _packed(self.encode(text))
         first, *rest = text.split(" ")
         return _packed(self.encode(first)) + b"".join(map(self.__getitem__, rest))
@@ -88,31 +109,33 @@ def _words(ranks_path: str) -> Words:
     return Words(ranks_path)
 
 
-def tokenise(docs: DataFrame, ranks_path: str, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces of at most ``length`` tokens: ``doc_id``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``.
+def tokenise(
+    docs: DataFrame, ranks_path: str, length: int, id_col: str = "doc_id", text_col: str = "text", place: Column | None = None
+) -> DataFrame:
+    """Pieces of at most ``length`` tokens: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and the document's ``place``.
 
     A document's ids end with one end id; a null text is empty and so has that
     id alone. ``ranks_path`` is a file of byte-level BPE ranks which every
     executor can read.
     """
-    schema = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+    schema = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, place bigint"
     end = END.to_bytes(4, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(ranks_path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, text, at_place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
                 ids = words.ids(text.as_py() or "") + end
                 total = len(ids) // 4
                 for at in range(0, total, length):
                     piece = ids[4 * at : 4 * (at + length)]
-                    rows.append((doc_id, at, len(piece) // 4, zlib.crc32(piece), total))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
+                    rows.append((doc_id, at, len(piece) // 4, zlib.crc32(piece), total, at_place))
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], schema=arrow_schema)
 
     arrow_schema = pa.schema([(c.split()[0], pa.int64()) for c in schema.split(", ")])
-    rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col))
+    rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col), (F.lit(None) if place is None else place).cast("bigint").alias("place"))
     return rows.mapInArrow(cut, schema)
 
 
@@ -146,12 +169,14 @@ def fill(tokens: np.ndarray, loss: np.ndarray, limits: Limits) -> tuple[np.ndarr
     return sequence, offset
 
 
-def pack(examples: DataFrame, limits: Limits) -> DataFrame:
+def pack(examples: DataFrame, limits: Limits, order: list[str] | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to examples with a ``length`` and a ``loss_tokens`` column.
 
-    Both must be within ``limits``. Examples are dealt to tasks by a hash of
-    all their columns and packed in blocks of 16,384 there; each block's last
-    sequence may be part empty. Sequence ids are unique, not gapless.
+    Both must be within ``limits``. Examples are packed in blocks of 16,384;
+    each block's last sequence may be part empty. With ``order``, a block holds
+    neighbours in the order of these columns and sequence ids rise with it;
+    without, examples are dealt by a hash of all their columns. Sequence ids are
+    unique, not gapless.
     """
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in examples.schema)
 
@@ -179,18 +204,25 @@ def pack(examples: DataFrame, limits: Limits) -> DataFrame:
         if waiting:
             yield from placed()
 
-    dealt = examples.repartition(*examples.columns).sortWithinPartitions(*examples.columns)
+    if order:
+        dealt = examples.repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        dealt = examples.repartition(*examples.columns).sortWithinPartitions(*examples.columns)
     return dealt.mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint")
 
 
 def pack_documents(
-    docs: DataFrame, ranks_path: str, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks_path: str, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text", place: Column | None = None
 ) -> DataFrame:
     """Tokenise documents, cut them to sequence length and pack the pieces; one row per piece.
 
     In plain text every token bears loss. Texts of any length are packed whole.
-    Repeated rows are packed each on its own; other columns are ignored.
+    With ``place``, a number for each document, sequences follow that order and
+    pieces carry it; without, neighbours are random. Repeated rows are packed
+    each on its own; other columns are ignored. An empty table gives an empty result.
     """
     longest = min(limits.tokens, limits.loss_tokens)
-    pieces = stored(tokenise(docs, ranks_path, longest, id_col, text_col), "pieces")
-    return pack(pieces.withColumn("loss_tokens", F.col("length")), limits).drop("loss_tokens")
+    pieces = stored(tokenise(docs, ranks_path, longest, id_col, text_col, place), "pieces").withColumn("loss_tokens", F.col("length"))
+    if place is None:
+        return pack(pieces.drop("place"), limits).drop("loss_tokens")
+    return pack(pieces, limits, ["place", "start"]).drop("loss_tokens")

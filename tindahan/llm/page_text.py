@@ -31,10 +31,10 @@ from tindahan.llm.tables import stored
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>?", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Elements whose content is no markup.
+#: Elements whose content is no markup; it is passed over and does not end a block.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 #: Elements inside a block: they neither end it nor name it.
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
+INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: An open element of the key ends when one of its values starts.
 CLOSED_BY = {
@@ -47,12 +47,16 @@ ASIDE = set("head nav header footer aside form menu dialog button select script
 SHELL = {"html", "body", "main", "article"}
 #: Elements by which layouts differ; lists, paragraphs and the like come and go with the text.
 CONTAINERS = SHELL | {"div", "section", "center", "td"}
-#: Words in a class, id or role that mark an element as none of the article, unless it holds most of the text.
-ASIDE_NAMES = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form header "
-    "login menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+#: Words in a class, id or role of elements that are never part of the article, however much text they hold.
+SURE_NAMES = set(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie cookies disqus form login menu nav navbar "
+    "navigation newsletter popup replies respond signup sponsor sponsored subscribe".split()
 )
+#: Vaguer words: such an element is none of the article unless it holds most of the text.
+VAGUE_NAMES = set("banner footer header modal notice notices promo promoted related share sharing sidebar social toolbar widget".split())
+ASIDE_NAMES = SURE_NAMES | VAGUE_NAMES
+#: A name that starts so tells what the page has or lacks, not what the element is.
+ABOUT = re.compile(r"(?:has|no|with|without)[^a-z]", re.I)
 #: Longest run of blocks that is looked at as one repeated group.
 PERIOD = 4
 
@@ -92,6 +96,10 @@ def blocks_of(html: str) -> Iterator[tuple[str, str]]:
             if tag == "br":
                 parts.append(" ")
             continue
+        if tag in RAW and not m[1]:
+            end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
+            at = end.end() if end else len(html)
+            continue
         yield from block()
         if m[1]:
             for depth in range(len(stack) - 1, -1, -1):
@@ -99,14 +107,11 @@ def blocks_of(html: str) -> Iterator[tuple[str, str]]:
                     del stack[depth:]
                     break
             continue
-        if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
-            at = end.end() if end else len(html)
-            continue
         while stack and tag in CLOSED_BY.get(stack[-1][0], ()):
             stack.pop()
         if tag not in VOID:
-            named = sorted({w for found in NAMES.findall(m[3]) for w in re.split(r"[^a-z]+", "".join(found).lower())} & (ASIDE_NAMES | {"main", "article"}))
+            names = {n for found in NAMES.findall(m[3]) for n in "".join(found).lower().split() if not ABOUT.match(n)}
+            named = sorted({w for n in names for w in re.split(r"[^a-z]+", n)} & (ASIDE_NAMES | {"main", "article"}))
             stack.append((tag, ".".join([tag, *named])))
     yield from block()
 
@@ -163,9 +168,9 @@ def generalise(wrapper: list[Group], page: list[Group]) -> list[Group]:
 
 @cache
 def named_parts(path: str) -> tuple[str, ...] | None:
-    """Paths of the elements around a block whose names mark them as asides; None if an element is one by its kind."""
+    """Paths of the elements around a block that may be asides by their vague names; None if an element surely is one."""
     parts = path.split("/")
-    if any(e.split(".")[0] in ASIDE for e in parts):
+    if any(kind in ASIDE or kind not in SHELL and SURE_NAMES.intersection(names) for kind, *names in (e.split(".") for e in parts)):
         return None
     return tuple(
         "/".join(parts[: k + 1]) for k, e in enumerate(parts) if e.split(".")[0] not in SHELL and ASIDE_NAMES & set(e.split(".")[1:])
@@ -208,7 +213,7 @@ def bulky(mass: dict[str, int]) -> dict[str, float]:
 def main_blocks(mass: dict[str, int], own: dict[str, int]) -> dict[str, int]:
     """The blocks outside menus, notices and the like, with their characters.
 
-    An element with the name of an aside is one, unless it holds half of the
+    An element with the vague name of an aside is one, unless it holds half of the
     text and not just what other pages repeat, or nearly all of the text.
     """
     kept = set()

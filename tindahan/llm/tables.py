@@ -53,7 +53,7 @@ def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
 
 def whole(docs: DataFrame) -> DataFrame:
     """The rows as one column ``row``, so that no working column clashes with a column of theirs."""
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return docs.select(F.struct(*[F.col(f"`{c.replace('`', '``')}`").alias(c) for c in docs.columns]).alias("row"))
 
 
 def running_totals(rows: DataFrame, by: list[str], order: list[str], values: dict[str, str]) -> DataFrame:
