@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, jobs.ranks_path())
+    """Tokenise the documents and pack them into sequences of 2,048 tokens, in the order in which the mix was written."""
+    return packing.pack_documents(docs, jobs.ranks_path(), place=mixing.written_order(docs))
 
 
 STAGES = [
