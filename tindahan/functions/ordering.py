@@ -2,10 +2,9 @@
 
 A plain ``row_number()`` or running ``sum()`` over a window with no
 partition (or over one hot key) pulls every row into a single task. Here rows
-are numbered inside ranges, and summed inside fixed-width buckets, of the order
-column; the offset of each comes from a running total over one row per range
-or bucket. The order column must be unique within a key; no bucket then holds
-more than ``width`` rows of a key.
+are numbered and summed inside ranges that hold about as many rows each,
+whatever the values of the order columns are; the offset of each range comes
+from a running total over one row per range (and key).
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from tindahan.session import RoundStore
 
-DEFAULT_WIDTH = 1 << 20
-
 
 def serial_number(df: DataFrame, order: str | list[str], out_col: str = "n") -> DataFrame:
     """Add ``out_col`` = 1, 2, ... in ascending ``order`` (one column or several, unique together) over the whole table.
@@ -38,26 +35,21 @@ def serial_number(df: DataFrame, order: str | list[str], out_col: str = "n") ->
     return numbered.withColumn(out_col, (F.col("_off") + F.col("_within")).cast("bigint")).drop("_part", "_within", "_off")
 
 
-def preceding_sums(
-    df: DataFrame, key: str, order_col: str, values: dict[str, str], width: int = DEFAULT_WIDTH
-) -> DataFrame:
+def preceding_sums(df: DataFrame, key: str, order: str | list[str], values: dict[str, str]) -> DataFrame:
     """Add, for each ``value -> out`` pair, the sum of ``value`` over earlier rows of the same ``key``.
 
-    Exclusive running sums per key, safe for a key that holds most rows: each
-    (key, bucket) window holds at most ``width`` rows, and the bucket offsets
-    are running sums over the per-(key, bucket) totals.
+    Exclusive running sums per key. A key that holds most rows is spread over
+    as many ranges as its rows need. ``order`` must be unique within a key.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
-    tagged = df.withColumn("_bucket", bucket)
-    totals = tagged.groupBy(key, "_bucket").agg(*[F.sum(v).alias(f"_tot_{o}") for v, o in values.items()])
-    before_bucket = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        key, "_bucket", *[F.coalesce(F.sum(f"_tot_{o}").over(before_bucket), F.lit(0)).alias(f"_off_{o}") for o in values.values()]
+    by = [order] if isinstance(order, str) else order
+    ranged = RoundStore(df.sparkSession, "sums").keep(
+        df.repartitionByRange(key, *by).withColumn("_part", F.spark_partition_id()), "ranges"
+    )
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(key, "_part").agg(*[F.sum(v).alias(f"_tot_{o}") for v, o in values.items()])
+    offsets = totals.select(key, "_part", *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in values.values()])
+    earlier = Window.partitionBy("_part", key).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumns({f"_in_{o}": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v, o in values.items()})
+    return inside.join(offsets, ["_part", key]).select(
+        *df.columns, *[(F.col(f"_off_{o}") + F.col(f"_in_{o}")).alias(o) for o in values.values()]
     )
-    before_row = Window.partitionBy(key, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    for v, o in values.items():
-        tagged = tagged.withColumn(f"_in_{o}", F.coalesce(F.sum(v).over(before_row), F.lit(0)))
-    out = tagged.join(offsets, [key, "_bucket"], "inner")
-    for o in values.values():
-        out = out.withColumn(o, F.col(f"_off_{o}") + F.col(f"_in_{o}")).drop(f"_off_{o}", f"_in_{o}")
-    return out.drop("_bucket")

@@ -17,6 +17,8 @@ loss.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,10 @@ from tindahan.operators.stock import available_stock
 from tindahan.session import RoundStore
 
 
+#: A request's demand for one resource.
+LINE = ("request_id", "seq", "product_id", "quantity", "available")
+
+
 def _money_max() -> Column:
     return F.lit(schemas.MONEY_MAX).cast(schemas.MONEY)
 
@@ -96,45 +102,46 @@ def checkout_validate(shop_requests: DataFrame, products: DataFrame, orders: Dat
 
 
 def _allocation_round(lines: DataFrame) -> DataFrame:
-    """One round: decide undecided carts from the accepted and undecided lines."""
-    live = lines.filter(F.col("status") != "rejected")
-    live = live.withColumn("acc_q", F.when(F.col("status") == "accepted", F.col("quantity")).otherwise(0)).withColumn(
-        "und_q", F.when(F.col("status") == "undecided", F.col("quantity")).otherwise(0)
-    )
-    sums = preceding_sums(live, "product_id", "seq", {"acc_q": "lo", "und_q": "und_before"})
-    undecided = sums.filter(F.col("status") == "undecided")
+    """One round over the lines of undecided carts and of those that the last round accepted.
+
+    Returns the undecided carts' lines with their new ``status``; units of the
+    accepted carts are added to ``taken`` of the lines after them, and so need
+    not be looked at again.
+    """
+    waiting = F.col("status") == "undecided"
+    split = lines.withColumns({"new_q": F.when(waiting, 0).otherwise(F.col("quantity")), "und_q": F.when(waiting, F.col("quantity")).otherwise(0)})
+    sums = preceding_sums(split, "product_id", ["seq", "request_id"], {"new_q": "new_before", "und_q": "und_before"})
+    undecided = sums.filter(waiting).withColumn("taken", F.col("taken") + F.col("new_before"))
     verdict = undecided.groupBy("request_id").agg(
-        F.bool_and(F.col("lo") + F.col("und_before") + F.col("quantity") <= F.col("available")).alias("fits"),
-        F.bool_or(F.col("lo") + F.col("quantity") > F.col("available")).alias("short"),
-    )
-    decided = lines.join(verdict, "request_id", "left")
-    new_status = (
-        F.when((F.col("status") == "undecided") & F.col("short"), "rejected")
-        .when((F.col("status") == "undecided") & F.col("fits"), "accepted")
-        .otherwise(F.col("status"))
+        F.bool_and(F.col("taken") + F.col("und_before") + F.col("quantity") <= F.col("available")).alias("fits"),
+        F.bool_or(F.col("taken") + F.col("quantity") > F.col("available")).alias("short"),
     )
-    return decided.select("request_id", "seq", "product_id", "quantity", "available", new_status.alias("status"))
+    status = F.when(F.col("short"), "rejected").when(F.col("fits"), "accepted").otherwise("undecided")
+    return undecided.join(verdict, "request_id").select(*LINE, "taken", status.alias("status"))
 
 
 def allocate_lines(candidate_lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Serial-equivalent accept/reject of requests competing for limited units.
 
     ``candidate_lines``: ``(request_id, seq, product_id, quantity, available)``,
-    one row per request and resource. Returns the lines with their final
-    ``status`` ('accepted' or 'rejected'). Only the number of undecided
-    requests reaches the driver each round.
+    one row per request and resource; equal ``seq`` go by ``request_id``.
+    Returns the lines with their final ``status`` ('accepted' or 'rejected').
+    A round reads and writes only what is not decided yet; only whether
+    anything is left reaches the driver.
     """
     keep = RoundStore(candidate_lines.sparkSession, "allocation").keep
-    state = keep(candidate_lines.select(
-        "request_id", "seq", "product_id", "quantity", "available", F.lit("undecided").alias("status")
-    ), "state")
-    rounds = 0
-    while state.filter(F.col("status") == "undecided").limit(1).count() > 0:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
+    lines = keep(candidate_lines.select(*LINE), "lines")
+    state = lines.withColumns({"taken": F.lit(0).cast("bigint"), "status": F.lit("undecided")})
+    decided = []
+    while not state.filter(F.col("status") == "undecided").isEmpty():
+        if max_rounds is not None and len(decided) >= max_rounds:
             raise RuntimeError(f"allocation undecided after {max_rounds} rounds; split the batch by seq")
-        state = keep(_allocation_round(state), "state")
-    return state
+        after = keep(_allocation_round(state), "round")
+        decided.append(after.filter(F.col("status") != "undecided").select("request_id", "status"))
+        state = after.filter(F.col("status") != "rejected")
+    if not decided:
+        return lines.withColumn("status", F.lit("accepted"))
+    return lines.join(reduce(DataFrame.unionAll, decided).distinct(), "request_id").select(*LINE, "status")
 
 
 def allocate(candidate_lines: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -146,7 +153,7 @@ def allocate(candidate_lines: DataFrame, max_rounds: int | None = None) -> DataF
 def taken_before(lines: DataFrame) -> DataFrame:
     """Final lines with ``taken`` = units held by earlier accepted requests of the same resource."""
     acc = lines.withColumn("acc_q", F.when(F.col("status") == "accepted", F.col("quantity")).otherwise(0))
-    return preceding_sums(acc, "product_id", "seq", {"acc_q": "taken"}).drop("acc_q")
+    return preceding_sums(acc, "product_id", ["seq", "request_id"], {"acc_q": "taken"}).drop("acc_q")
 
 
 def checkout_decisions(requests: DataFrame, snapshot: DataFrame) -> DataFrame:

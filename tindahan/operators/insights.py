@@ -12,7 +12,6 @@ from tindahan.operators.lines import counted_items
 from tindahan.operators.reports import dedupe_log, product_breakdown
 
 #: Microseconds of a day, by which running stock is summed in parts.
-DAY_MICROS = 86_400_000_000
 
 
 def bought_together(products: DataFrame, orders: DataFrame, partners: int = 5) -> DataFrame:
@@ -71,7 +70,7 @@ def sold_out_periods(products: DataFrame, log: DataFrame) -> DataFrame:
     returned = F.struct(F.col("refunded_at").alias("at"), (-F.col("quantity")).cast("bigint").alias("units"))
     moves = holding.select("product_id", F.inline(F.when(F.col("refunded"), F.array(taken, returned)).otherwise(F.array(taken))))
     changes = moves.groupBy("product_id", "at").agg(F.sum("units").alias("units")).where("units <> 0")
-    timed = preceding_sums(changes.withColumn("micros", F.unix_micros("at")), "product_id", "micros", {"units": "held"}, DAY_MICROS)
+    timed = preceding_sums(changes.withColumn("micros", F.unix_micros("at")), "product_id", "micros", {"units": "held"})
     stock = products.select(F.col("id").alias("product_id"), F.col("stock").cast("bigint").alias("stock"))
     levels = timed.join(stock, "product_id").select(
         "product_id", "at", (F.col("stock") <= F.col("held")).alias("was_out"),
