@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tindahan.functions.dates import as_instant
+from tindahan.functions.ordering import serial_number
 from tindahan.functions.text import ascii_digit_count, blank_to_null, strip_ws, utf16_length
 from tindahan.operators.checkout import allocate_lines, taken_before
 from tindahan.session import RoundStore
@@ -81,18 +82,12 @@ def visible_profiles(account_requests: DataFrame, buyers: DataFrame, admins: Dat
 
 
 def admin_roster(admins: DataFrame, users: DataFrame) -> DataFrame:
-    """Admins that are users, main admin first, then oldest first.
-
-    The roster is numbered with one ordered window; the admins table is a
-    small dimension, so a single sorted partition is the right plan here.
-    """
+    """Admins that are users, main admin first, then oldest first."""
     u = users.select(F.col("id").alias("u_id"), "email")
     joined = admins.join(u, admins["id"] == u["u_id"], "inner")
-    order = F.row_number().over(
-        Window.orderBy((F.col("role") == SUPER).desc(), F.col("created_at").asc(), F.col("id").asc())
-    )
-    return joined.select(
-        order.cast("int").alias("roster_pos"), "id", "email", "role", "created_at",
+    ranked = joined.select("id", "email", "role", "created_at", F.when(F.col("role") == SUPER, 0).otherwise(1).alias("rank"))
+    return serial_number(ranked, ["rank", "created_at", "id"], "roster_pos").select(
+        F.col("roster_pos").cast("int").alias("roster_pos"), "id", "email", "role", "created_at",
         F.when(F.col("role") == SUPER, "Main Admin").otherwise("Co-Admin").alias("label"),
     )
 

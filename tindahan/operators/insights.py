@@ -11,7 +11,6 @@ from tindahan.operators.checkout import applied_requests, checkout_decisions, st
 from tindahan.operators.lines import counted_items
 from tindahan.operators.reports import dedupe_log, product_breakdown
 
-#: Microseconds of a day, by which running stock is summed in parts.
 
 
 def bought_together(products: DataFrame, orders: DataFrame, partners: int = 5) -> DataFrame:

@@ -73,10 +73,13 @@ def counted_items(items: Column, match: str = "all") -> Column:
         ),
         lambda x: x["live"],
     )
-    ordered = F.array_sort(tagged)
-    firsts = F.filter(
-        ordered,
-        lambda x, i: (i == 0) | ~x["id"].eqNullSafe(F.element_at(ordered, i)["id"]),
+    # The sorted array is an element of its own, so that it is sorted once and not for every item.
+    firsts = F.get(
+        F.transform(
+            F.array(F.array_sort(tagged)),
+            lambda ordered: F.filter(ordered, lambda x, i: (i == 0) | ~x["id"].eqNullSafe(F.element_at(ordered, i)["id"])),
+        ),
+        F.lit(0),
     )
     return F.transform(firsts, lambda x: F.struct(x["id"].alias("id"), x["quantity"].alias("quantity")))
 
