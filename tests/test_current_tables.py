@@ -3,6 +3,7 @@
 import os
 import shutil
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import golden
 from tindahan.operators import accounts, catalog, refunds, reports
+from tindahan.operators.stock import available_stock
 from tindahan.plans import changes, io, sales, streams
 
 
@@ -46,18 +48,36 @@ def test_stream_keeps_the_current_tables(spark, sf0001, halves, batch, scratch):
     assert rows(got) == rows(batch[0])
     for name, df in zip(streams.CURRENT, streams.current_from_stream(spark, sf0001, f"{scratch}/out"), strict=True):
         assert rows(df) == rows(spark.read.parquet(f"{batch[1]}/{name}"))
-        assert len([d for d in os.listdir(f"{scratch}/out/current/{name}") if d.startswith("v=")]) == 2
+
+
+def test_a_one_row_change_rewrites_one_bucket(spark, sf0001, scratch):
+    feed = spark.read.parquet(f"{sf0001}/change_feed.parquet").where("table_name = 'orders' and op = 'UPDATE'").limit(1)
+    os.makedirs(f"{scratch}/feed")
+    feed.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    streams.stream_apply_changes(spark, sf0001, f"{scratch}/out", feed_dir=f"{scratch}/feed")
+
+    def buckets(name):
+        folder = f"{scratch}/out/current/{name}/rows/v=0"
+        return [d for d in os.listdir(folder) if d.startswith("bucket=")] if os.path.exists(folder) else []
+
+    assert [len(buckets(n)) for n in ("products", "orders", "sales_log")] == [0, 1, 0]
 
 
 def test_live_views_equal_reports_on_current_tables(spark, sf0001, halves, batch, scratch):
     products, orders, log = [spark.read.parquet(f"{batch[1]}/{n}") for n in streams.CURRENT]
     stock = in_two_runs(streams.stream_live_stock, spark, sf0001, halves, f"{scratch}/stock")
-    breakdown = reports.product_breakdown(products, orders)
-    assert {r.id: r.available_stock for r in stock.collect()} == {r.id: r.stock_available for r in breakdown.collect()}
+    assert rows(stock) == rows(available_stock(products, orders).select("id", "stock", "available_stock"))
     summary = in_two_runs(streams.stream_live_dashboard, spark, sf0001, halves, f"{scratch}/dashboard")
     assert rows(summary) == rows(reports.dashboard_summary(products, orders, log))
 
 
+def test_live_dashboard_of_a_category_and_period(spark, sf0001, halves, batch, scratch):
+    chosen = {"category": "sewn", "start": "2025-06-01", "end": "2026-07-03", "tz": "Asia/Manila"}
+    tables = [spark.read.parquet(f"{batch[1]}/{n}") for n in streams.CURRENT]
+    summary = in_two_runs(partial(streams.stream_live_dashboard, **chosen), spark, sf0001, halves, scratch)
+    assert rows(summary) == rows(reports.dashboard_summary(*tables, **chosen))
+
+
 @pytest.mark.parametrize("job", [sales.refund_cancel_batch_job, sales.checkout_batch_job])
 def test_a_used_folder_is_refused_untouched(spark, sf0001, scratch, job):
     before = rows(job(spark, sf0001, scratch))

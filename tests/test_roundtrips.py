@@ -17,8 +17,7 @@ from tindahan.operators import reports
 from tindahan.plans import io, streams
 from tindahan.plans import changes as change_jobs
 from tindahan.sources import backup, export
-from tindahan.streaming import store
-from tindahan.streaming.changes import STATE, ChangeFeedApplier
+from tindahan.streaming.changes import CurrentTables
 
 AS_OF = "2026-07-01 00:00:00"
 
@@ -125,11 +124,11 @@ def test_change_stream_resumes_after_a_stop(spark, sf001, scratch, feed_parts):
 
 def test_replayed_micro_batch_writes_the_same_state(spark, sf001, scratch):
     feed = spark.read.schema(schemas.CHANGES).parquet(f"{sf001}/change_feed.parquet")
-    applier = ChangeFeedApplier(spark, scratch)
+    applier = CurrentTables(spark, scratch, *golden.shop(spark))
     first, second = feed.filter("seq <= 1000"), feed.filter("seq > 1000")
     applier(first, 0)
     applier(second, 1)
-    once = spark_rows(store.read_version(spark, f"{scratch}/winners", 1, STATE))
+    once = [spark_rows(df) for df in (applier.final_state(), *map(applier.current, applier.tables))]
     applier(second, 1)
-    again = spark_rows(store.read_version(spark, f"{scratch}/winners", 1, STATE))
-    assert _sorted(once) == _sorted(again)
+    again = [spark_rows(df) for df in (applier.final_state(), *map(applier.current, applier.tables))]
+    assert list(map(_sorted, once)) == list(map(_sorted, again)) and all(once)

@@ -39,7 +39,11 @@ def product_breakdown(
     One aggregate over the order items sums both in-range and all-time live
     units per product; the catalog is then left-joined to that small result.
     """
-    units = product_units(orders, start, end, tz, match)
+    return breakdown_from(products, product_units(orders, start, end, tz, match), category)
+
+
+def breakdown_from(products: DataFrame, units: DataFrame, category: str | None = "all") -> DataFrame:
+    """The product breakdown from units per product, as ``product_units`` counts them."""
     cat = products.select("id", "title", "category", "price", "stock", "date_added").filter(
         category_matches(F.col("category"), category)
     )

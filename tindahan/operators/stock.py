@@ -52,7 +52,11 @@ def _floored(stock, units):
 
 def available_stock(products: DataFrame, orders: DataFrame, match: str = "all") -> DataFrame:
     """Every catalog product with ``available_stock = max(0, stock - live units)``."""
-    units = units_sold(orders, match=match)
+    return stock_from(products, units_sold(orders, match=match))
+
+
+def stock_from(products: DataFrame, units: DataFrame) -> DataFrame:
+    """Available stock from all-time live ``units`` per ``product_id``."""
     cat = products.select("id", "title", "category", "price", "stock", "date_added")
     joined = cat.join(units, cat["id"] == units["product_id"], "left")
     return joined.select(
