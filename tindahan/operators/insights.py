@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tindahan import schemas
+from tindahan.functions.dates import local_time
 from tindahan.functions.ordering import preceding_sums, serial_number
 from tindahan.operators.checkout import applied_requests, checkout_decisions, stock_snapshot
 from tindahan.operators.lines import counted_items
@@ -103,3 +104,28 @@ def checkout_price_audit(deliveries: DataFrame, products: DataFrame, orders: Dat
     return seen.join(charged, "product_id").where("price_seen <> price_charged").select(
         "request_id", "product_id", "quantity", "price_seen", "price_charged", overcharge.cast(schemas.WIDE_MONEY).alias("overcharge")
     )
+
+
+def cash_book(log: DataFrame, tz: str = "Asia/Manila") -> DataFrame:
+    """Money taken on the local day of sale and returned on that of refund, with the running balance.
+
+    Every calendar day from the first movement to the last has a row. A refund
+    without a time of its own is dated like its sale. The log is summed by day
+    before days are put in order, so the balance runs over one row per day.
+    """
+    sales = dedupe_log(log, "total_revenue", "sold_at", "refunded", "refunded_at")
+    sold, refunded = F.col("sold_at"), F.coalesce("refunded_at", "sold_at")
+    none = F.lit(0).cast(schemas.MONEY)
+    taken = F.struct(F.to_date(local_time(sold, tz)).alias("day"), F.col("total_revenue").alias("taken"), none.alias("returned"))
+    returned = F.struct(F.to_date(local_time(refunded, tz)).alias("day"), none.alias("taken"), F.col("total_revenue").alias("returned"))
+    moves = sales.select(F.inline(F.when(F.col("refunded"), F.array(taken, returned)).otherwise(F.array(taken))))
+    by_day = moves.groupBy("day").agg(*[F.sum(c).cast(schemas.WIDE_MONEY).alias(c) for c in ("taken", "returned")])
+    days = by_day.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("day")
+    )
+    filled = days.join(by_day, "day", "left").select(
+        "day", *[F.coalesce(c, F.lit(0).cast(schemas.WIDE_MONEY)).alias(c) for c in ("taken", "returned")]
+    )
+    net = (F.col("taken") - F.col("returned")).cast(schemas.WIDE_MONEY)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.withColumn("net", net).withColumn("balance", F.sum("net").over(so_far).cast(schemas.WIDE_MONEY))

@@ -152,3 +152,7 @@ def sold_out_periods_job(spark, tables_dir) -> DataFrame:
 def checkout_price_audit_job(spark, tables_dir) -> DataFrame:
     products, orders, _ = _shop(spark, tables_dir)
     return insights.checkout_price_audit(read_table(spark, tables_dir, "checkout_deliveries"), products, orders)
+
+
+def cash_book_job(spark, tables_dir, tz="Asia/Manila") -> DataFrame:
+    return insights.cash_book(read_table(spark, tables_dir, "sales_log"), tz)
