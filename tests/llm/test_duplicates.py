@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tindahan.llm import exact_dedup, line_chunks, simhash
 from tindahan.llm.components import connected_components
@@ -111,6 +112,35 @@ def test_shared_passages_go(spark, crowded):
     assert all(r.removed_chars > 2 * len(r.text) for r in odd if r.doc_id in (40, 41))
 
 
+def test_only_runs_of_lines_go(spark):
+    """Made-up texts that share one line, at their start, inside and at their end, next to a very common passage."""
+    rng = random.Random(11)
+    line, passage = "A single line that many texts have in common.", prose(rng, 120)
+    texts = [f"{line} {prose(rng, 40)}\n{line}\n{prose(rng, 40)} {line}" for _ in range(30)]
+    texts += [f"{prose(rng, 40)}\n{passage}\n{prose(rng, 40)}" for _ in range(300)]
+    got = line_chunks.remove_repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    left = {r.doc_id: r.text for r in got}
+    assert len(got) == len(texts)
+    assert all(left[i] == texts[i] for i in range(31))
+    assert all(passage[100:-100] not in left[i] for i in range(31, 330))
+
+
+def test_removal_matches_a_plain_loop(spark, crowded):
+    """Every chunk taken out has an equal one before it, and every chunk left that has one is a single line."""
+    rows = crowded.select("doc_id", line_chunks.chunks(F.col("text")).alias("chunks")).where("doc_id is not null").distinct().collect()
+    got = {r.doc_id: r for r in line_chunks.remove_repeated(crowded).collect() if r.doc_id is not None}
+    seen = set()
+    for r in sorted(rows, key=lambda r: r.doc_id):
+        again = []
+        for c in r.chunks:
+            again.append(c.key is not None and c.text in seen)
+            seen.add(c.text)
+        runs = [a and any(again[j] for j in (i - 1, i + 1) if 0 <= j < len(again)) for i, a in enumerate(again)]
+        kept_at_most = sum(len(c.text) for c, run in zip(r.chunks, runs, strict=True) if not run)
+        kept_at_least = sum(len(c.text) for c, a in zip(r.chunks, again, strict=True) if not a)
+        assert kept_at_least <= len(got[r.doc_id].text) <= kept_at_most
+
+
 def test_shared_short_lines_go(spark):
     """Made-up lists of short lines, and sentences without spaces, that two texts share amid lines of their own."""
     rng = random.Random(9)

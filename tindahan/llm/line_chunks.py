@@ -6,8 +6,8 @@ decides where a piece ends, as does the end of a paragraph that is a passage by
 itself; a piece too short to be a passage is joined to the ones after it. So the same run is cut the same way wherever it stands,
 whether its lines are long or short, and lines put before it shift nothing
 beyond the next boundary. Chunks whose hash turns up again are compared byte by
-byte, and all but the first are taken out. Everything is built from DataFrame
-functions.
+byte, and of each run of several lines all but the first are taken out.
+Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -30,6 +30,13 @@ ROLLED = 2
 SPREAD = 2
 #: Characters from which a chunk is a passage, about seven words. Shorter ones recur by chance.
 PASSAGE_CHARS = 40
+#: A line end with more text after it.
+SEVERAL_LINES = r"(?:\n|[.!?]\x20|[。！？])\s*\S"
+#: A chunk that makes up over one in this many of all repeated ones is dealt to several tasks.
+HOT_SHARE = 500
+HOT_DEALS = 64
+#: Equal characters next to a chunk that show that the repeated run goes on into another line.
+CONTEXT_CHARS = 32
 
 
 def _lines(text: Column) -> Column:
@@ -80,32 +87,86 @@ def chunks(text: Column) -> Column:
     return F.transform(joined, lambda part: F.struct(part.alias("text"), F.when(is_passage(part), F.xxhash64(part)).alias("key")))
 
 
+def _spread(rows: DataFrame, often: DataFrame, place: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``deal``, so that ``key`` and ``deal`` together never put a very common key in one task.
+
+    A key is very common when it holds over one in ``HOT_SHARE`` of the counted
+    rows, so the driver gets fewer than ``HOT_SHARE`` keys whatever the size.
+    """
+    total = often.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    hot = F.col("key").isin([r.key for r in often.where(F.col("count") * HOT_SHARE > total).select("key").collect()])
+    dealt = F.when(hot, F.pmod(F.xxhash64(*place), F.lit(HOT_DEALS))).otherwise(0).cast("int")
+    deals = F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(HOT_DEALS - 1))).otherwise(F.array(F.lit(0))))
+    return rows.withColumn("deal", dealt), often.select("key", deals.alias("deal"))
+
+
+def _keyed(cut: DataFrame) -> DataFrame:
+    """One row per chunk with a key, with hashes of the text just before and after it, null where that is short."""
+
+    def hashed(side: Column) -> Column:
+        return F.when(F.length(side) == CONTEXT_CHARS, F.hash(side))
+
+    def with_context(texts: Column) -> Column:
+        def described(chunk: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.right(F.get(texts, F.greatest(i - 1, F.lit(0))), F.lit(CONTEXT_CHARS)))
+            after = F.left(F.get(texts, i + 1), F.lit(CONTEXT_CHARS))
+            return F.struct("doc_id", "version", i.alias("nth"), chunk.key.alias("key"), chunk.text.alias("passage"),
+                            hashed(before).alias("before"), hashed(after).alias("after"))
+
+        return F.transform("chunks", described)
+
+    return cut.select(F.inline(with_context(F.col("chunks.text")))).where("key is not null")
+
+
+def _in_runs(repeated: Column) -> Column:
+    """The places of those ``(nth, several)`` that hold several lines or stand next to another repeated chunk."""
+
+    def places(nths: Column) -> Column:
+        def in_run(chunk: Column) -> Column:
+            return chunk.several | F.array_contains(nths, chunk.nth - 1) | F.array_contains(nths, chunk.nth + 1)
+
+        return F.transform(F.filter(repeated, in_run), lambda chunk: chunk.nth)
+
+    return bind(repeated.nth, places)
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``removed_chunks`` and ``removed_chars``, one row per document.
 
-    Of equal passages (chunks of 40 characters or more) the one in the least
-    document id stays, within a document the first; a null id comes first.
-    Lines left keep their order; a document of repeats alone becomes empty. A null text is empty. Rows that repeat both id and text are one
-    document and keep the same lines. Other columns are ignored.
+    Of equal chunks of 40 characters or more, the one in the least document id
+    counts as the first, within a document the first; a null id comes first.
+    Later ones are taken out where the repeated run has two lines or more: by
+    themselves, with the chunk beside them, or by equal text next to the first.
+    A single line or sentence that two texts share stays in both. Lines left keep
+    their order; a document of repeats alone becomes empty. A null text is
+    empty. Rows that repeat both id and text are one document and keep the same
+    lines. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     own = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("version"), chunks(text).alias("chunks"))
     # Written, since cutting costs more than reading the chunks again, or their keys alone.
-    cut = stored(own, "chunks")
-    often = cut.select(F.explode("chunks.key").alias("key")).where("key is not null").groupBy("key").count().where("count > 1")
-    each = cut.select("doc_id", "version", F.posexplode("chunks").alias("nth", "chunk")).where("chunk.key is not null")
-    keyed = each.select("doc_id", "version", "nth", "chunk.key", F.col("chunk.text").alias("passage"))
-    again = stored(keyed.join(often.select("key").hint("shuffle_hash"), "key", "left_semi"), "passages")
-    place = F.struct(F.col("doc_id"), F.col("version"), F.col("nth"))
-    firsts = again.groupBy("key", "passage").agg(F.min(place).alias("first"))
-    later = again.join(firsts, ["key", "passage"]).where(~place.eqNullSafe(F.col("first")))
-    dropped = later.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set("nth").alias("dropped"))
+    cut = stored(own, "chunks", "zstd")
+    counts = cut.select(F.explode("chunks.key").alias("key")).where("key is not null").groupBy("key").count()
+    often = stored(counts.where("count > 1"), "repeated-keys")
+    dealt, wanted = _spread(_keyed(cut), often, ["doc_id", "version", "nth"])
+    again = stored(dealt.join(wanted.hint("shuffle_hash"), ["key", "deal"], "left_semi"), "passages", "zstd")
+    place = F.struct("doc_id", "version", "nth")
+    firsts = again.groupBy("key", "passage").agg(F.min(F.struct("doc_id", "version", "nth", "before", "after")).alias("first"))
+    later = again.join(firsts.join(wanted, "key"), ["key", "deal", "passage"]).where(
+        ~place.eqNullSafe(F.struct("first.doc_id", "first.version", "first.nth"))
+    )
+    goes_on = F.coalesce(F.col("before") == F.col("first.before"), F.lit(False)) | F.coalesce(F.col("after") == F.col("first.after"), F.lit(False))
+    several = (goes_on | F.col("passage").rlike(SEVERAL_LINES)).alias("several")
+    dropped = later.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
+        F.collect_set(F.struct("nth", several)).alias("repeated")
+    )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
-    gone = F.coalesce("dropped", F.array().cast("array<int>"))
-    left = F.filter("chunks.text", lambda _, nth: ~F.array_contains(gone, nth))
-    return cut.join(dropped.hint("shuffle_hash"), same, "left").select(
+    gone = F.coalesce(_in_runs(F.col("repeated")), F.array().cast("array<int>"))
+    marked = cut.join(dropped.hint("shuffle_hash"), same, "left").select("doc_id", "chunks", gone.alias("gone"))
+    left = F.filter("chunks.text", lambda _, nth: ~F.array_contains("gone", nth))
+    return marked.select(
         "doc_id",
         F.array_join(left, "").alias("text"),
-        F.size(gone).alias("removed_chunks"),
-        F.aggregate(gone, F.lit(0), lambda n, nth: n + F.length(F.get("chunks.text", nth))).alias("removed_chars"),
+        F.size("gone").alias("removed_chunks"),
+        F.aggregate("gone", F.lit(0), lambda n, nth: n + F.length(F.get("chunks.text", nth))).alias("removed_chars"),
     )

@@ -20,7 +20,7 @@ def without(text: Column, chars: str, instead: str = "") -> Column:
     return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(instead)), chars, text)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
@@ -28,7 +28,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the same rows.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
