@@ -106,16 +106,13 @@ def _keyed(cut: DataFrame) -> DataFrame:
     def hashed(side: Column) -> Column:
         return F.when(F.length(side) == CONTEXT_CHARS, F.hash(side))
 
-    def with_context(texts: Column) -> Column:
-        def described(chunk: Column, i: Column) -> Column:
-            before = F.when(i > 0, F.right(F.get(texts, F.greatest(i - 1, F.lit(0))), F.lit(CONTEXT_CHARS)))
-            after = F.left(F.get(texts, i + 1), F.lit(CONTEXT_CHARS))
-            return F.struct("doc_id", "version", i.alias("nth"), chunk.key.alias("key"), chunk.text.alias("passage"),
-                            hashed(before).alias("before"), hashed(after).alias("after"))
+    def described(chunk: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.right(F.get("chunks", F.greatest(i - 1, F.lit(0))).text, F.lit(CONTEXT_CHARS)))
+        after = F.left(F.get("chunks", i + 1).text, F.lit(CONTEXT_CHARS))
+        return F.struct("doc_id", "version", i.alias("nth"), chunk.key.alias("key"), chunk.text.alias("passage"),
+                        hashed(before).alias("before"), hashed(after).alias("after"))
 
-        return F.transform("chunks", described)
-
-    return cut.select(F.inline(with_context(F.col("chunks.text")))).where("key is not null")
+    return cut.select(F.inline(F.transform("chunks", described))).where("key is not null")
 
 
 def _in_runs(repeated: Column) -> Column:
@@ -168,5 +165,5 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id",
         F.array_join(left, "").alias("text"),
         F.size("gone").alias("removed_chunks"),
-        F.aggregate("gone", F.lit(0), lambda n, nth: n + F.length(F.get("chunks.text", nth))).alias("removed_chars"),
+        F.aggregate("gone", F.lit(0), lambda n, nth: n + F.length(F.get("chunks", nth).text)).alias("removed_chars"),
     )
