@@ -498,7 +498,11 @@ def _staged_account_requests(account_requests: DataFrame, admins: DataFrame) ->
 
 
 def _entities(pending: DataFrame, users: DataFrame, buyers: DataFrame) -> DataFrame:
-    """``(request_id, seq, entity)`` for every pending request (a conservative superset)."""
+    """``(request_id, seq, entity)`` for every pending request (a conservative superset).
+
+    Names that a user might give up are listed with the first pending rename
+    or deletion of that user alone: the later ones wait for it anyway.
+    """
     name_now = buyers.select(F.col("id").alias("nb_id"), F.lower("username").alias("cur_key"))
     email_now = users.select(F.col("id").alias("eu_id"), F.lower("email").alias("cur_email"))
     holder = users.groupBy(F.lower("email").alias("h_email")).agg(F.min("id").alias("holder_id"))
@@ -528,6 +532,7 @@ def _entities(pending: DataFrame, users: DataFrame, buyers: DataFrame) -> DataFr
     )
     held = (
         base.filter(((a == "update_profile") & F.col("profile_rule").isNull()) | (a == "delete"))
+        .groupBy("user_id").agg(F.min_by("request_id", "seq").alias("request_id"), F.min("seq").alias("seq"))
         .join(possible, F.col("user_id") == F.col("pk_user"), "inner")
         .select("request_id", "seq", F.concat(F.lit("n:"), F.col("pk_key")).alias("entity"))
     )
@@ -623,6 +628,13 @@ def _apply_effects(decided: DataFrame, users: DataFrame, admins: DataFrame, buye
     return users2, admins2, buyers2
 
 
+def _named_accounts(pending: DataFrame, users: DataFrame, buyers: DataFrame) -> DataFrame:
+    """``named_id`` of every account that the requests name by id, email or username."""
+    by_email = users.join(pending.select("email_key"), F.lower("email") == F.col("email_key"), "left_semi").select("id")
+    by_name = buyers.join(pending.select("name_key"), F.lower("username") == F.col("name_key"), "left_semi").select("id")
+    return pending.select("user_id").union(by_email).union(by_name).distinct().toDF("named_id")
+
+
 def account_requests_apply(
     account_requests: DataFrame, users: DataFrame, admins: DataFrame, buyers: DataFrame, max_rounds: int | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -634,7 +646,8 @@ def account_requests_apply(
     request is decided once no earlier undecided request shares an entity,
     so the requests of one round touch disjoint entities and are decided
     against the current tables together. A sign-up creates the user
-    ``signup:<request_id>`` with its buyer profile.
+    ``signup:<request_id>`` with its buyer profile. Rounds work on the accounts
+    that the log names; all others join the result at the end.
     """
     keep = RoundStore(account_requests.sparkSession, "account-log").keep
     staged = keep(_staged_account_requests(account_requests, admins), "staged")
@@ -642,6 +655,12 @@ def account_requests_apply(
         "request_id", "action", F.lit("rejected").alias("status"), F.col("static").alias("reason")
     )]
     pending = staged.filter(F.col("static").isNull())
+    named = keep(_named_accounts(pending, users, buyers), "named")
+    others = [t.join(named, t["id"] == named["named_id"], "left_anti") for t in (users, admins, buyers)]
+    users, admins, buyers = [
+        keep(t.join(named, t["id"] == named["named_id"], "left_semi"), name)
+        for t, name in ((users, "users"), (admins, "admins"), (buyers, "buyers"))
+    ]
     rounds = 0
     while pending.limit(1).count() > 0:
         rounds += 1
@@ -663,4 +682,4 @@ def account_requests_apply(
         outcomes.append(decided.select("request_id", "action", "status", "reason"))
         pending = keep(pending.join(decided.select("request_id"), "request_id", "left_anti"), "pending")
     outcomes = reduce(DataFrame.unionByName, outcomes)
-    return outcomes, users, admins, buyers
+    return outcomes, *[rest.unionByName(t) for rest, t in zip(others, (users, admins, buyers), strict=True)]
