@@ -174,6 +174,34 @@ def checkout_decisions(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def shortages(requests: DataFrame, decisions: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """What short stock cost the shop, per product that a refused cart asked too much of.
+
+    A line of a cart refused for ``insufficient_stock`` is short when it asks
+    for more than the carts applied before it had left. ``units_missing`` is
+    what lacked, ``carts_value`` what those carts as a whole would have brought;
+    a cart short of several products counts in full for each.
+    """
+    refused = F.col("reason").eqNullSafe("insufficient_stock")
+    counted = decisions.filter((F.col("status") == "applied") | refused).select("request_id", refused.alias("refused"))
+    items = requests.select("request_id", "seq", F.posexplode("items").alias("pos", "item"))
+    lines = items.select("request_id", "seq", "pos", F.col("item.id").alias("product_id"), F.col("item.quantity").alias("quantity"))
+    known = lines.filter(F.col("quantity") > 0).join(counted, "request_id").join(snapshot, "product_id").select(
+        "request_id", "seq", "pos", "product_id", "quantity", "refused", "price",
+        (F.col("available") - F.col("taken")).alias("at_start"), F.when(F.col("refused"), 0).otherwise(F.col("quantity")).alias("sold"),
+    )
+    sums = preceding_sums(known, "product_id", ["seq", "request_id", "pos"], {"sold": "sold_before"}).filter("refused")
+    left = F.col("at_start") - F.col("sold_before")
+    short = sums.filter(F.col("quantity") > left).groupBy("product_id", "request_id").agg(
+        F.sum("quantity").alias("asked"), F.sum(F.col("quantity") - left).alias("missing")
+    )
+    worth = known.filter("refused").groupBy("request_id").agg(F.sum(F.col("price") * F.col("quantity")).alias("worth"))
+    return short.join(worth, "request_id").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("refused_carts"), F.sum("asked").cast("bigint").alias("units_asked"),
+        F.sum("missing").cast("bigint").alias("units_missing"), F.sum("worth").cast(T.DecimalType(38, 2)).alias("carts_value"),
+    )
+
+
 def checkout_allocate(shop_requests: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Competing carts decided as if applied one at a time in ``seq`` order."""
     decisions = checkout_decisions(checkout_requests(shop_requests), stock_snapshot(products, orders))
