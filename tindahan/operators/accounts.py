@@ -494,6 +494,30 @@ def _staged_account_requests(account_requests: DataFrame, admins: DataFrame) ->
         F.coalesce(name, F.lit("")).alias("name_t"), F.lower(F.coalesce(name, F.lit(""))).alias("name_key"),
         contact.alias("contact_t"), static.alias("static"),
         F.when(action == "update_profile", profile_rule).alias("profile_rule"),
+        F.col("target_main").isNotNull().alias("target_main"),
+    )
+
+
+def _with_lost_names(pending: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Pending requests with ``name_lost``: the name asked for is sure to be another user's at that time.
+
+    It is when its holder has no earlier pending rename or deletion. Such
+    requests are rejected whatever else is pending, and so nobody waits for them.
+    """
+    a = F.col("action")
+    frees = ((a == "update_profile") & F.col("profile_rule").isNull()) | (a == "delete")
+    freed = pending.filter(frees).groupBy(F.col("user_id").alias("f_user")).agg(F.min("seq").alias("freed_at"))
+    names = buyers.select(F.col("id").alias("nh_id"), F.lower("username").alias("nh_key"))
+    kept = names.join(freed, F.col("nh_id") == F.col("f_user"), "left").groupBy(F.col("nh_key").alias("kept_key")).agg(
+        F.bool_or(F.col("freed_at").isNull()).alias("kept_for_good"), F.max("freed_at").alias("kept_until")
+    )
+    own = names.select(F.col("nh_id").alias("own_id"), F.col("nh_key").alias("own_key")).distinct()
+    asks = (a == "signup") | ((a == "update_profile") & F.col("profile_rule").isNull())
+    lost = asks & F.col("own_id").isNull() & (F.col("kept_for_good") | (F.col("kept_until") > F.col("seq")))
+    return (
+        pending.join(kept, F.col("name_key") == F.col("kept_key"), "left")
+        .join(own, (F.col("user_id") == F.col("own_id")) & (F.col("name_key") == F.col("own_key")) & (a == "update_profile"), "left")
+        .select(*pending.columns, F.coalesce(lost, F.lit(False)).alias("name_lost"))
     )
 
 
@@ -501,37 +525,42 @@ def _entities(pending: DataFrame, users: DataFrame, buyers: DataFrame) -> DataFr
     """``(request_id, seq, entity)`` for every pending request (a conservative superset).
 
     Names that a user might give up are listed with the first pending rename
-    or deletion of that user alone: the later ones wait for it anyway.
+    or deletion of that user alone: the later ones wait for it anyway. A request
+    for a lost name touches its own user only, and a demotion of a main admin,
+    which never has an effect, touches nothing.
     """
+    pending = _with_lost_names(pending, buyers)
     name_now = buyers.select(F.col("id").alias("nb_id"), F.lower("username").alias("cur_key"))
     email_now = users.select(F.col("id").alias("eu_id"), F.lower("email").alias("cur_email"))
     holder = users.groupBy(F.lower("email").alias("h_email")).agg(F.min("id").alias("holder_id"))
-    pending_names = pending.filter(
-        (F.col("action") == "update_profile") & F.col("profile_rule").isNull()
-    ).select(F.col("user_id").alias("pn_user"), F.col("name_key").alias("pn_key"))
+    a = F.col("action")
+    renames = (a == "update_profile") & F.col("profile_rule").isNull() & ~F.col("name_lost")
+    signs_up = (a == "signup") & ~F.col("name_lost")
+    pending_names = pending.filter(renames).select(F.col("user_id").alias("pn_user"), F.col("name_key").alias("pn_key"))
     possible = name_now.select(F.col("nb_id").alias("pk_user"), F.col("cur_key").alias("pk_key")).unionByName(
         pending_names.select(F.col("pn_user").alias("pk_user"), F.col("pn_key").alias("pk_key"))
     ).distinct()
-    a = F.col("action")
     base = pending.select(
-        "request_id", "seq", "action", "user_id", "email_key", "name_key", "profile_rule",
+        "request_id", "seq", "action", "user_id", "email_key", "name_key", "profile_rule", "name_lost", "target_main",
     ).join(holder, F.col("email_key") == F.col("h_email"), "left").join(
         email_now, F.col("user_id") == F.col("eu_id"), "left"
     )
     direct = base.select(
         "request_id", "seq",
         F.explode(F.array_compact(F.array(
-            F.when(a == "signup", F.concat(F.lit("e:"), F.col("email_key"))),
-            F.when(a == "signup", F.concat(F.lit("n:"), F.col("name_key"))),
-            F.when(a.isin("update_profile", "demote", "set_banned", "delete"), F.concat(F.lit("u:"), F.col("user_id"))),
-            F.when((a == "update_profile") & F.col("profile_rule").isNull(), F.concat(F.lit("n:"), F.col("name_key"))),
+            F.when(signs_up, F.concat(F.lit("e:"), F.col("email_key"))),
+            F.when(signs_up | renames, F.concat(F.lit("n:"), F.col("name_key"))),
+            F.when(
+                a.isin("update_profile", "set_banned", "delete") | ((a == "demote") & ~F.col("target_main")),
+                F.concat(F.lit("u:"), F.col("user_id")),
+            ),
             F.when(a == "promote", F.concat(F.lit("e:"), F.col("email_key"))),
             F.when((a == "promote") & F.col("holder_id").isNotNull(), F.concat(F.lit("u:"), F.col("holder_id"))),
             F.when((a == "delete") & F.col("cur_email").isNotNull(), F.concat(F.lit("e:"), F.col("cur_email"))),
         ))).alias("entity"),
     )
     held = (
-        base.filter(((a == "update_profile") & F.col("profile_rule").isNull()) | (a == "delete"))
+        base.filter(renames | (a == "delete"))
         .groupBy("user_id").agg(F.min_by("request_id", "seq").alias("request_id"), F.min("seq").alias("seq"))
         .join(possible, F.col("user_id") == F.col("pk_user"), "inner")
         .select("request_id", "seq", F.concat(F.lit("n:"), F.col("pk_key")).alias("entity"))
@@ -645,7 +674,9 @@ def account_requests_apply(
     a rename or deletion also touches every name its user might hold). A
     request is decided once no earlier undecided request shares an entity,
     so the requests of one round touch disjoint entities and are decided
-    against the current tables together. A sign-up creates the user
+    against the current tables together. Requests for a name that its holder is
+    sure to keep until then are rejected at once, so many requests for one name
+    take a few rounds, not one each. A sign-up creates the user
     ``signup:<request_id>`` with its buyer profile. Rounds work on the accounts
     that the log names; all others join the result at the end.
     """
