@@ -82,3 +82,22 @@ def test_without_both_labels_all_scores_are_equal(spark):
     scores = toxicity.learn_and_score(docs, labels, F.lit(False)).collect()
     assert len({r["score"] for r in scores}) == 1
     assert toxicity.learn_and_score(docs.limit(0), labels, F.lit(False)).collect() == []
+
+
+def told_apart(spark, rng, count, words):
+    """Share of held-out texts on the right side, each of ``words`` words in two languages."""
+    rows = [(i, text(rng, rng.choice(["en", "de"]), i % 4 == 0, words)) for i in range(count)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(count)], "doc_id bigint, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    scores = toxicity.learn_and_score(docs, labels, F.col("doc_id") % 3 == 1).where("held_out").toPandas()
+    return ((scores.score >= toxicity.THRESHOLD) == (scores.doc_id % 4 == 0)).mean()
+
+
+def test_long_texts_are_learnt_from(spark):
+    assert told_apart(spark, random.Random(3), 300, 5500) > 0.95
+
+
+def test_all_shares_are_learnt_from(spark, monkeypatch):
+    """Texts dealt into several shares, whose weights are averaged, are told apart as well."""
+    monkeypatch.setattr(toxicity, "SHARE_TEXTS", 200)
+    assert told_apart(spark, random.Random(4), 1800, 40) > 0.97

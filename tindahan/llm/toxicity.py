@@ -3,10 +3,13 @@
 Words are hashed and looked up in a table of embeddings; filters over one, two
 and three words in a row slide over the whole text, and the strongest response
 of each filter anywhere in it decides. A single insult in a long text therefore
-counts as much as in a short one. The network is trained with numpy on a
-bounded sample of labelled texts. The score at which a text counts as toxic is
-then set for each language, told from the text itself, on texts that the
-network has not learnt from.
+counts as much as in a short one. The network learns from all labelled texts,
+however long, but for one in four. These set the score at which a text counts as
+toxic, for each language, told from the text itself.
+
+Labelled texts are dealt into shares that one task can hold. The first share
+trains the network from scratch; then all shares go on from there side by side,
+and the mean of what each has learnt is the next network.
 """
 
 from __future__ import annotations
@@ -17,24 +20,31 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tindahan.llm.tables import stored
 
-#: Labelled texts learnt from, drawn by a hash of their ids, and the words of the longest of them.
-SAMPLE, SAMPLE_WORDS = 8000, 5000
+#: Texts and words in a share of the labelled texts, about.
+SHARE_TEXTS, SHARE_WORDS = 8000, 20_000_000
 #: Learnt texts that must hold a word before it gets an embedding of its own; the most common words that do.
 MIN_TEXTS, VOCABULARY = 4, 30_000
 #: Size of an embedding, filters of each width, and the widths in words.
 SIZE, FILTERS, WIDTHS = 12, 6, (1, 2, 3)
-#: Gradient steps, texts in each, and how far a step goes.
-STEPS, TEXTS_AT_ONCE, RATE = 1000, 32, 0.05
+#: Texts that the first share is trained on, repeats counted, and how often it is gone through at most.
+FIRST_TEXTS, MOST_PASSES = 32_000, 50
+#: Texts in a gradient step, and how far a step goes.
+TEXTS_AT_ONCE, RATE = 32, 0.05
+#: Times that all shares are then learnt from, and weights that are averaged together.
+ROUNDS, BLOCK = 2, 4096
 #: One text of this many sets thresholds and is not learnt from.
 CALIBRATING = 4
 #: Toxic texts of a language needed to give it a threshold of its own.
 MIN_TOXIC = 15
+#: Steps to one unit of the network's output in which thresholds are told apart, and the largest output.
+FINE, LARGEST = 256, 30
 #: The score given to a text right at its language's threshold.
 THRESHOLD = 0.7
 #: Words of a text that are held and filtered at a time, and characters split at a time.
@@ -113,6 +123,10 @@ class Model:
             of[[known[word_hash(w)] for w in words.split()]] = n
         return of
 
+    def output_of(self, table: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+        """The network's output for each text; ``table`` holds the ``contributions`` of its words."""
+        return np.maximum(strongest(table, self.bias.astype(np.float32), texts), 0) @ self.output[:-1] + self.output[-1]
+
 
 def responses(table: np.ndarray, bias: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Response of every filter at every word. ``table``: what each word adds at each place under a filter.
@@ -162,94 +176,186 @@ def languages(of_place: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     return np.where(counts.any(axis=1), counts.argmax(axis=1) + 1, 0)
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
-    """Fit embeddings and filters by adaptive gradient steps on the log loss."""
+def peaks(table: np.ndarray, bias: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in a text every filter responds most, and how much. ``words`` ends as for ``responses``."""
+    where, most = np.zeros(len(bias), int), np.full(len(bias), -np.inf)
+    for at in range(0, len(words) - len(table) + 1, WORDS_AT_ONCE):
+        response = responses(table, bias, words[at : at + WORDS_AT_ONCE + len(table) - 1])
+        here = response.argmax(axis=0)
+        found = response[here, np.arange(len(bias))]
+        where, most = np.where(found > most, at + here, where), np.maximum(found, most)
+    return where, most
+
+
+def reach() -> np.ndarray:
+    """1 for the places that a filter of each width looks at, 0 for those beyond."""
+    return (np.arange(max(WIDTHS))[:, None] < np.repeat(WIDTHS, FILTERS)).astype(float)[:, None, :]
+
+
+def untrained(words: int) -> list[np.ndarray]:
+    """Embeddings, filters, bias and output weights to start from."""
     rng = np.random.default_rng(SEED)
     total = FILTERS * len(WIDTHS)
-    reach = (np.arange(max(WIDTHS))[:, None] < np.repeat(WIDTHS, FILTERS)).astype(float)[:, None, :]
     embeddings = rng.normal(0, 0.1, (words + 1, SIZE))
     embeddings[0] = 0
-    filters = rng.normal(0, 0.3, (max(WIDTHS), SIZE, total)) * reach
-    bias, output = np.full(total, 0.1), np.append(rng.normal(0, 0.3, total), 0.0)
-    weights = [embeddings, filters, bias, output]
-    squares = [np.full_like(w, 1e-4) for w in weights]
-    drawn = np.concatenate([rng.permutation(len(texts)) for _ in range(-(-STEPS * TEXTS_AT_ONCE // len(texts)))])
-    for at in range(0, STEPS * TEXTS_AT_ONCE, TEXTS_AT_ONCE):
+    filters = rng.normal(0, 0.3, (max(WIDTHS), SIZE, total)) * reach()
+    return [embeddings, filters, np.full(total, 0.1), np.append(rng.normal(0, 0.3, total), 0.0)]
+
+
+def train(weights: list[np.ndarray], squares: list[np.ndarray], texts: list[np.ndarray], toxic: np.ndarray, passes: int) -> None:
+    """Adaptive gradient steps on the log loss, in place. ``squares``: sums of the squared steps so far."""
+    embeddings, filters, bias, output = weights
+    rng, looked_at, gap = np.random.default_rng(SEED), reach(), np.zeros(max(WIDTHS), np.int32)
+    drawn = np.concatenate([rng.permutation(len(texts)) for _ in range(passes)])
+    for at in range(0, len(drawn), TEXTS_AT_ONCE):
         some = drawn[at : at + TEXTS_AT_ONCE]
-        laid, spans = laid_out([texts[i] for i in some])
-        response = responses(contributions(embeddings, filters), bias.astype(np.float32), laid)
-        where = np.array([start + response[start:end].argmax(axis=0) for start, end in spans])
-        peak = np.maximum(np.take_along_axis(response, where, axis=0), 0).astype(float)
+        # Only words of these texts are looked up and changed; the first is the empty word.
+        kinds, laid = np.unique(np.concatenate([x for i in some for x in (texts[i], gap)]), return_inverse=True)
+        own = embeddings[kinds]
+        table, floor = contributions(own, filters), bias.astype(np.float32)
+        under, peak, start = [], [], 0
+        for length in [len(texts[i]) for i in some]:
+            words = laid[start : start + max(length, 1) + len(filters) - 1]
+            where, most = peaks(table, floor, words)
+            under.append([words[where + offset] for offset in range(len(filters))])
+            peak.append(most)
+            start += length + len(gap)
+        under, peak = np.array(under), np.maximum(peak, 0).astype(float)
         error = (1 / (1 + np.exp(-(peak @ output[:-1] + output[-1]))) - toxic[some]) / len(some)
         back = error[:, None] * output[:-1] * (peak > 0)
-        steps = [np.zeros_like(embeddings), np.zeros_like(filters), back.sum(axis=0), np.append(error @ peak, error.sum())]
+        steps = [np.zeros_like(own), np.zeros_like(filters), back.sum(axis=0), np.append(error @ peak, error.sum())]
         for offset in range(len(filters)):
-            under = laid[where + offset]
-            np.add.at(steps[0], under, back[:, :, None] * filters[offset].T)
-            steps[1][offset] = np.einsum("tfe,tf->ef", embeddings[under], back)
+            np.add.at(steps[0], under[:, offset], back[:, :, None] * filters[offset].T)
+            steps[1][offset] = np.einsum("tfe,tf->ef", own[under[:, offset]], back)
         steps[0][0] = 0
-        steps[1] *= reach
-        for weight, square, step in zip(weights, squares, steps, strict=True):
-            square += step**2
-            weight -= RATE * step / np.sqrt(square)
-    return embeddings, filters, bias, output
+        steps[1] *= looked_at
+        for weight, square, step, rows in zip(weights, squares, steps, (kinds, ..., ..., ...), strict=True):
+            square[rows] += step**2
+            weight[rows] -= RATE * step / np.sqrt(square[rows])
 
 
-def best_threshold(raw: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the best balance of precision and recall, halfway between two scores."""
-    order = np.argsort(-raw)
-    hits = np.cumsum(toxic[order])
-    balance = 2 * hits / (np.arange(1, len(raw) + 1) + toxic.sum())
-    ends = np.append(raw[order][1:] < raw[order][:-1], True)
-    at = int(np.argmax(np.where(ends, balance, -1)))
-    return float(raw[order[at]] + raw[order[at + 1]]) / 2 if at + 1 < len(raw) else float(raw[order[at]]) - 1
+def flat(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([a.ravel() for a in arrays])
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Learn from rows of ``doc_id``, ``text`` and ``label`` (0 or 1).
+def learn_from_shares(shares: DataFrame, hashes: np.ndarray, weights: list[np.ndarray], squares: list[np.ndarray], texts: int) -> None:
+    """Train on each of the ``shares`` on its own, then move the weights by the mean of what was learnt.
 
-    At most 8,000 texts of up to 5,000 words are learnt from; longer ones are
-    only scored. Without a text of each label all scores are equal.
+    Each share is gone through until ``texts`` have been seen, at least once. A
+    weight counts only where it changed, so that a word in few shares is learnt as well.
     """
 
+    def learnt(table: pa.Table) -> pa.Table:
+        places = [places_of(hashes, np.frombuffer(w, np.uint32)) for w in table["words"].to_pylist()]
+        order = sorted(range(len(places)), key=lambda i: (table["doc_id"][i].as_py(), table["label"][i].as_py(), places[i].tobytes()))
+        new, new_squares = [w.copy() for w in weights], [q.copy() for q in squares]
+        toxic = table["label"].to_numpy().astype(float)[order]
+        train(new, new_squares, [places[i] for i in order], toxic, min(MOST_PASSES, -(-texts // len(places))))
+        change = np.stack([flat(new) - flat(weights), flat(new_squares) - flat(squares)])
+        blocks = [change[:, at : at + BLOCK].tobytes() for at in range(0, change.shape[1], BLOCK)]
+        share = np.full(len(blocks), table["share"][0].as_py())
+        return pa.table({"share": pa.array(share, pa.int64()), "block": pa.array(np.arange(len(blocks))), "change": pa.array(blocks, pa.binary())})
+
+    def mean(rows: pd.DataFrame) -> pd.DataFrame:
+        total, changed = 0, 0
+        for change in rows.sort_values("share")["change"]:
+            one = np.frombuffer(change).reshape(2, -1)
+            total, changed = total + one, changed + (one[1] > 0)
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "change": [(total / np.maximum(changed, 1)).tobytes()]})
+
+    changes = shares.groupBy("share").applyInArrow(learnt, "share bigint, block bigint, change binary")
+    means = changes.groupBy("block").applyInPandas(mean, "block bigint, change binary").collect()
+    change = np.concatenate([np.frombuffer(r["change"]).reshape(2, -1) for r in sorted(means, key=lambda r: r["block"])], axis=1)
+    for arrays, moved in ((weights, change[0]), (squares, change[1])):
+        ends = np.cumsum([a.size for a in arrays])
+        for array, part in zip(arrays, np.split(moved, ends[:-1]), strict=True):
+            array += part.reshape(array.shape)
+
+
+def places_of(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Place of each word hash in the vocabulary, from 1; 0 for others."""
+    at = np.searchsorted(hashes, words).clip(max=len(hashes) - 1)
+    return np.where(hashes[at] == words, at + 1, 0).astype(np.int32)
+
+
+def best_threshold(counts: pd.DataFrame) -> float:
+    """The threshold with the best balance of precision and recall, halfway between two outputs.
+
+    ``counts``: ``texts`` and how many of them are ``toxic`` for each ``step`` of the output.
+    """
+    falling = counts.groupby("step")[["texts", "toxic"]].sum().sort_index(ascending=False)
+    balance = 2 * falling["toxic"].cumsum() / (falling["texts"].cumsum() + falling["toxic"].sum())
+    at, steps = int(np.argmax(balance)), falling.index.to_numpy()
+    return float(steps[at] + steps[at + 1]) / 2 / FINE if at + 1 < len(steps) else float(steps[at]) / FINE - 1
+
+
+def vocabulary(hashed: DataFrame) -> np.ndarray:
+    """Hashes of the most common words by the number of texts that hold them, and of those that tell languages apart."""
+
+    def held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [np.unique(np.frombuffer(w.as_py(), np.uint32)) for w in batch.column(0)]
+            kinds, counts = np.unique(np.concatenate(texts) if texts else np.zeros(0, np.uint32), return_counts=True)
+            yield pa.record_batch({"word": pa.array(kinds.astype(np.int64)), "texts": pa.array(counts.astype(np.int64))})
+
+    counts = hashed.select("words").mapInArrow(held, "word bigint, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts"))
+    common = counts.where((F.col("texts") >= MIN_TEXTS) & (F.col("word") > 0)).orderBy(F.desc("texts"), "word").limit(VOCABULARY)
+    always = [word_hash(w) for words in LANGUAGES.values() for w in words.split()]
+    return np.unique(np.array([r["word"] for r in common.collect()] + always, np.uint32))
+
+
+def fit(labelled: DataFrame) -> Model:
+    """Learn from all rows of ``doc_id``, ``text`` and ``label`` (0 or 1). Without a text of each label all scores are equal."""
+
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Remembered()
         for batch in batches:
-            rows = [(known.numbers(text), label) for text, label in zip(*[c.to_pylist() for c in batch.columns], strict=True)]
-            rows = [(words.astype(np.uint32).tobytes(), label) for words, label in rows if len(words) <= SAMPLE_WORDS]
-            yield pa.record_batch([pa.array([w for w, _ in rows], pa.binary()), pa.array([x for _, x in rows], pa.int32())], names=["words", "label"])
-
-    sample = labelled.select("text", F.col("label").cast("int").alias("label")).mapInArrow(hashed, "words binary, label int").collect()
-    texts = [np.frombuffer(r["words"], np.uint32) for r in sample]
-    toxic = np.array([r["label"] for r in sample], float)
-    always = np.unique([word_hash(w) for words in LANGUAGES.values() for w in words.split()]).astype(np.uint32)
-    kinds, counts = np.unique(np.concatenate([np.unique(t) for t in texts]) if texts else always, return_counts=True)
-    common = np.argsort(-counts, kind="stable")[:VOCABULARY]
-    hashes = np.union1d(kinds[common[counts[common] >= MIN_TEXTS]], always)
-    hashes = hashes[hashes > 0]
-    flat = Model(
-        hashes, np.zeros((len(hashes) + 1, SIZE)), np.zeros((max(WIDTHS), SIZE, FILTERS * len(WIDTHS))),
-        np.zeros(FILTERS * len(WIDTHS)), np.zeros(FILTERS * len(WIDTHS) + 1), np.full(len(LANGUAGES) + 1, 1.0),
-    )
-    calibrating = np.arange(len(texts)) % CALIBRATING == 0
-    if len(set(toxic[~calibrating])) < 2:
-        return flat
-    places = [np.where(hashes[at := np.searchsorted(hashes, t).clip(max=len(hashes) - 1)] == t, at + 1, 0).astype(np.int32) for t in texts]
-    embeddings, filters, bias, output = train([p for p, c in zip(places, calibrating, strict=True) if not c], toxic[~calibrating], len(hashes))
-    fitted = replace(flat, embeddings=embeddings, filters=filters, bias=bias, output=output)
-    judged = [p for p, c in zip(places, calibrating, strict=True) if c]
-    labels, language = toxic[calibrating], languages(fitted.language_of_place(), judged)
-    peaks = np.maximum(strongest(contributions(embeddings, filters), bias.astype(np.float32), judged), 0)
-    raw = peaks @ output[:-1] + output[-1]
-    overall = best_threshold(raw, labels) if labels.any() else 0.0
-    enough = [labels[language == n].sum() >= MIN_TOXIC for n in range(len(LANGUAGES) + 1)]
-    thresholds = [best_threshold(raw[language == n], labels[language == n]) if e else overall for n, e in enumerate(enough)]
-    return replace(fitted, thresholds=np.array(thresholds))
+            words = [known.numbers(t.as_py()).astype(np.uint32).tobytes() for t in batch.column(1)]
+            yield pa.record_batch({"doc_id": batch.column(0), "words": pa.array(words, pa.binary()), "label": batch.column(2)})
+
+    rows = labelled.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.col("label").cast("int").alias("label"))
+    known = stored(rows.mapInArrow(hashed, "doc_id bigint, words binary, label int"), "labelled")
+    dealt = F.xxhash64("doc_id")
+    calibrating = F.pmod(dealt, F.lit(CALIBRATING)) == 0
+    learning = known.where(~calibrating)
+    size = learning.agg(
+        F.count(F.lit(1)).alias("texts"), (F.sum(F.length("words").cast("bigint")) / 4).alias("words"), F.countDistinct("label").alias("labels")
+    ).first()
+    hashes = vocabulary(known)
+    weights = untrained(len(hashes))
+    if size["labels"] < 2:
+        return Model(hashes, *[np.zeros_like(w) for w in weights], np.full(len(LANGUAGES) + 1, 1.0))
+    squares = [np.full_like(w, 1e-4) for w in weights]
+    shares = max(1, round(size["texts"] / SHARE_TEXTS), round(size["words"] / SHARE_WORDS))
+    parted = learning.withColumn("share", F.pmod(F.floor(dealt / CALIBRATING), F.lit(shares)))
+    learn_from_shares(parted.where("share = 0"), hashes, weights, squares, FIRST_TEXTS)
+    for _ in range(ROUNDS if shares > 1 else 0):
+        learn_from_shares(parted, hashes, weights, squares, 1)
+    fitted = Model(hashes, *weights, np.zeros(len(LANGUAGES) + 1))
+    return replace(fitted, thresholds=thresholds(known.where(calibrating), fitted))
+
+
+def thresholds(judged: DataFrame, model: Model) -> np.ndarray:
+    """The threshold of each language; one with few toxic texts gets that of all texts."""
+    table, of_place = contributions(model.embeddings, model.filters), model.language_of_place()
+
+    def stepped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                texts = [places_of(model.hashes, np.frombuffer(w.as_py(), np.uint32)) for w in batch.column(0)]
+                step = np.rint(np.clip(model.output_of(table, texts), -LARGEST, LARGEST) * FINE).astype(np.int64)
+                yield pa.record_batch({"language": pa.array(languages(of_place, texts).astype(np.int64)), "step": pa.array(step), "label": batch.column(1)})
+
+    steps = judged.select("words", "label").mapInArrow(stepped, "language bigint, step bigint, label int")
+    counts = steps.groupBy("language", "step").agg(F.count(F.lit(1)).alias("texts"), F.sum("label").alias("toxic")).toPandas()
+    overall = best_threshold(counts) if counts["toxic"].sum() else 0.0
+    by_language = [counts[counts["language"] == n] for n in range(len(LANGUAGES) + 1)]
+    return np.array([best_threshold(c) if c["toxic"].sum() >= MIN_TOXIC else overall for c in by_language])
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``language`` (null if none is told) and ``score`` from 0 to 1; 0.7 is the threshold of every language."""
-    table, bias = contributions(model.embeddings, model.filters), model.bias.astype(np.float32)
+    table = contributions(model.embeddings, model.filters)
     names, level = [None, *LANGUAGES], np.log(THRESHOLD / (1 - THRESHOLD))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +365,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             if not texts:
                 continue
             language = languages(of_place, texts)
-            raw = np.maximum(strongest(table, bias, texts), 0) @ model.output[:-1] + model.output[-1]
-            chance = 1 / (1 + np.exp(-np.clip(raw - model.thresholds[language] + level, -30, 30)))
+            chance = 1 / (1 + np.exp(-np.clip(model.output_of(table, texts) - model.thresholds[language] + level, -30, 30)))
             yield pa.record_batch({"doc_id": batch.column(0), "language": pa.array([names[n] for n in language], pa.string()), "score": pa.array(chance)})
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col))
@@ -268,7 +373,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
 
 
 def learn_and_score(docs: DataFrame, labels: DataFrame, held_out: Column, label_col: str = "toxic") -> DataFrame:
-    """Fit on labelled documents outside ``held_out`` (a condition on ``doc_id``) and score all, whole texts.
+    """Fit on all labelled documents outside ``held_out`` (a condition on ``doc_id``) and score all, whole texts.
 
     A null text is empty, and an empty text has a score like any other.
     Repeated rows are scored each on its own; a null id is scored but never
@@ -276,6 +381,5 @@ def learn_and_score(docs: DataFrame, labels: DataFrame, held_out: Column, label_
     play no part. An empty table gives an empty result.
     """
     known = labels.where(~held_out & F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).alias("label"))
-    drawn = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE), "labelled")
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = docs.where(~held_out).select("doc_id", "text").join(known, "doc_id")
     return score(docs, fit(texts)).withColumn("held_out", held_out)
