@@ -381,5 +381,6 @@ def learn_and_score(docs: DataFrame, labels: DataFrame, held_out: Column, label_
     play no part. An empty table gives an empty result.
     """
     known = labels.where(~held_out & F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).alias("label"))
-    texts = docs.where(~held_out).select("doc_id", "text").join(known, "doc_id")
+    # Labels are hashed in each task, so texts are never sorted, however many labels there are.
+    texts = docs.where(~held_out).select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id")
     return score(docs, fit(texts)).withColumn("held_out", held_out)
