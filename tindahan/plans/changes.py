@@ -48,7 +48,7 @@ def weekly_refresh_job(spark, tables_dir, start, end, tz="UTC", out_dir: str | N
     admins, buyers = read_table(spark, tables_dir, "admins"), read_table(spark, tables_dir, "buyers")
     quality.check_row_constraints(products, orders, log, admins, buyers).write.parquet(f"{out}/row_findings")
     reports.order_log_reconcile(orders, log).write.parquet(f"{out}/order_log_findings")
-    backup.backup_export(products, orders, log, f"{out}/backup")
+    backup.backup_export(products, orders, log, f"{out}/backup", compression="gzip")
     reports.product_breakdown(products, orders, "all", start, end, tz).write.parquet(f"{out}/product_breakdown")
     breakdown = spark.read.parquet(f"{out}/product_breakdown")
     reports.summary_from(breakdown, reports.refunded_total(log, "all", start, end, tz)).write.parquet(f"{out}/summary")
